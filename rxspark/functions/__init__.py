@@ -6,6 +6,8 @@ from rxspark.functions.expressions import (
     DAY_MONTH_YEAR_PATTERN,
     birth_number_ok,
     exact_mean,
+    instant_as_ntz,
+    ntz_as_instant,
     is_missing,
     month_of,
     number_text,
@@ -23,6 +25,8 @@ __all__ = [
     "DAY_MONTH_YEAR_PATTERN",
     "birth_number_ok",
     "exact_mean",
+    "instant_as_ntz",
+    "ntz_as_instant",
     "is_missing",
     "month_of",
     "number_text",

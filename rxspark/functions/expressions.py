@@ -91,3 +91,20 @@ def month_of(c: Column | str) -> Column:
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean of a decimal sum, exact or rounded half up to 20 places; null on 0 rows."""
     return F.try_divide(total.cast("decimal(38,20)"), count.cast("decimal(20,0)"))
+
+
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_as_instant(c: str) -> Column:
+    """A timestamp without zone read as UTC wall time, as a zoned timestamp.
+
+    Event-time watermarks need a zoned timestamp; going through microseconds
+    since the epoch keeps the result independent of the session time zone.
+    """
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, {c})"))
+
+
+def instant_as_ntz(c: str) -> Column:
+    """The inverse of `ntz_as_instant`: UTC wall time of a zoned timestamp."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({c}), {_NTZ_EPOCH})")

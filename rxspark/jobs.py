@@ -38,6 +38,7 @@ from rxspark.schema import PURCHASE_ITEM, SPECS, STOCK
 from rxspark.sources.maintenance import Snapshot, append_rows as append, city_pharmacies, reset_tables as reset
 from rxspark.sources.store import Store
 from rxspark.sources.tables import Tables, read_declared, table_path
+from rxspark.streaming import runners as streams
 
 # Standard parameters of the packaged reports.
 DRUG_NAME = "Tepluvan 500 mg tbl. 20 ks"
@@ -438,3 +439,44 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_hot_drugs(_t(spark, data_dir).purchase_item)
+
+
+# ---- streaming -------------------------------------------------------------------------
+#
+# Each streaming job replays its feed table as a stream into a fresh store,
+# runs until everything present is processed, and returns its sinks as read back.
+
+
+def stream_item_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    store = Store.for_run(spark, "stream_item_guard")
+    return streams.stream_item_guard(store, table_path(data_dir, "purchase_item"), t.purchase, t.stock)
+
+
+def stream_coverage_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    store = Store.for_run(spark, "stream_coverage_import")
+    return streams.stream_coverage_import(store, table_path(data_dir, "coverage_feed"), t.coverage, t.drug,
+                                          t.insurer)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Store.for_run(spark, "stream_daily_revenue")
+    return streams.stream_daily_revenue(store, table_path(data_dir, "purchase"))
+
+
+def stream_purchase_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Store.for_run(spark, "stream_purchase_dedupe")
+    return streams.stream_purchase_dedupe(store, table_path(data_dir, "purchase"))
+
+
+def stream_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    store = Store.for_run(spark, "stream_line_intake")
+    return streams.stream_line_intake(store, table_path(data_dir, "line_intake"), t.purchase, t.drug,
+                                      t.stock).select("intake_id", "purchase_id", "drug_id", "outcome")
+
+
+def stream_windowed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Store.for_run(spark, "stream_windowed_sales")
+    return streams.stream_windowed_sales(store, table_path(data_dir, "purchase"))

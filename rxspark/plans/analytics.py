@@ -150,18 +150,16 @@ FROM (SELECT DISTINCT purchase_id,
 """
 
 
-def approx_distinct_patients(membership: DataFrame, relative_error: float = 0.004) -> DataFrame:
+def approx_distinct_patients(membership: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct patients (birth numbers without '/') per insurer.
 
-    HyperLogLog++ keeps a fixed-size sketch per insurer, so the estimate is
-    mergeable across partitions and needs no shuffle of the patients
-    themselves. The default error bound leaves five standard errors of margin
-    under a 2% tolerance.
+    Each insurer gets a fixed-size HyperLogLog sketch (2^lg_config_k buckets,
+    about 0.4% standard error at the default), built per partition and merged,
+    so neither the patients nor their count per insurer are ever shuffled.
     """
+    sketch = F.hll_sketch_agg(without_slashes("birth_number"), lg_config_k)
     return membership.groupBy("insurer_id").agg(
-        F.approx_count_distinct(without_slashes("birth_number"), relative_error)
-        .cast("double")
-        .alias("patients_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("patients_estimate")
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
 
 
 class _FileSystem:
@@ -36,6 +36,10 @@ class _FileSystem:
     def exists(self, uri: str) -> bool:
         return bool(self._fs.exists(self._path_cls(uri)))
 
+    def is_file(self, uri: str) -> bool:
+        path = self._path_cls(uri)
+        return bool(self._fs.exists(path)) and bool(self._fs.getFileStatus(path).isFile())
+
     def children(self, uri: str) -> list[str]:
         path = self._path_cls(uri)
         if not self._fs.exists(path):
@@ -67,6 +71,11 @@ class _FileSystem:
             stream.close()
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether `uri` names a single file rather than a folder."""
+    return _FileSystem(spark, uri).is_file(uri)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for materialized data: `spark.checkpoint.dir`.
 
@@ -113,7 +122,13 @@ def new_run_root(spark: SparkSession, job: str) -> str:
 
 
 class Store:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder.
+
+    Version folders are named `v<NNNNNN>-<random>`: every write goes to a folder
+    that did not exist before, so a retried write never meets the leftovers of
+    a failed one, and nothing is ever overwritten or deleted. A version counts
+    once its `_SUCCESS` marker exists.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -127,41 +142,44 @@ class Store:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
-        found = []
-        for child in self._fs.children(self.table_dir(name)):
+    def committed(self, name: str) -> dict[int, str]:
+        """Committed versions of a table and their folders."""
+        found: dict[int, str] = {}
+        for child in sorted(self._fs.children(self.table_dir(name))):
             m = _VERSION.match(child)
             if m and self._fs.exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+                found.setdefault(int(m.group(1)), f"{self.table_dir(name)}/{child}")
+        return found
 
-    def _any_versions(self, name: str) -> list[int]:
-        return sorted(int(m.group(1)) for c in self._fs.children(self.table_dir(name))
-                      if (m := _VERSION.match(c)))
+    def versions(self, name: str) -> list[int]:
+        return sorted(self.committed(name))
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:06d}"
+    def version_path(self, name: str, version: int | None = None, below: int | None = None) -> str | None:
+        """Folder of `version`, or of the newest version (below `below`, if given)."""
+        found = self.committed(name)
+        if version is not None:
+            return found.get(version)
+        candidates = [v for v in found if below is None or v < below]
+        return found[max(candidates)] if candidates else None
 
     def current_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return self.version_path(name, found[-1]) if found else None
+        return self.version_path(name)
 
-    def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+    def exists(self, name: str, version: int | None = None) -> bool:
+        return self.version_path(name, version) is not None
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               fmt: str = "parquet", version: int | None = None, **options: str) -> str:
-        """Write `df` as the next version of `name` and return its folder.
+        """Write `df` as a new version of `name` (the next one by default); return its folder.
 
         The folder is new, so nothing that `df` reads can be overwritten. The
         version is current once the write commits; if it fails, the previous one
         stays current.
         """
         if version is None:
-            existing = self._any_versions(name)
-            version = (existing[-1] + 1) if existing else 1
-        path = self.version_path(name, version)
+            found = self.versions(name)
+            version = (found[-1] + 1) if found else 1
+        path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -182,9 +200,9 @@ class Store:
         aligned.write.mode("append").parquet(path)
         return path
 
-    def read(self, name: str, schema: StructType | None = None, fmt: str = "parquet",
-             version: int | None = None, **options: str) -> DataFrame:
-        path = self.version_path(name, version) if version is not None else self.current_path(name)
+    def read(self, name: str, schema: StructType | str | None = None, fmt: str = "parquet",
+             version: int | None = None, below: int | None = None, **options: str) -> DataFrame:
+        path = self.version_path(name, version, below)
         if path is None:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
         reader = self.spark.read.format(fmt).options(**options)
@@ -192,6 +210,10 @@ class Store:
             reader = reader.schema(schema)
         return reader.load(path)
 
+    def path(self, name: str) -> str:
+        """A folder under the root for data that Spark manages itself (stream sinks, checkpoints)."""
+        return f"{self.root}/{name}"
+
     def write_note(self, name: str, text: str) -> None:
         self._fs.write_text(f"{self.root}/{name}", text)
 
