@@ -325,3 +325,23 @@ MEMBERSHIP_CONFLICTS_SQL = """
 SELECT replace(birth_number, '/', '') AS birth_number, COUNT(DISTINCT insurer_id) AS insurers
 FROM membership GROUP BY 1 HAVING COUNT(DISTINCT insurer_id) > 1
 """
+
+
+def _data_quality_summary_sql() -> str:
+    from rxspark.operators.guards import COVERAGE_GUARD_SQL, STOCK_GUARD_SQL
+
+    parts = [
+        f"SELECT table_name, 'required' AS rule, COUNT(*) AS violations FROM ({CHECK_REQUIRED_SQL}) GROUP BY 1",
+        f"SELECT table_name, 'bounds', COUNT(*) FROM ({CHECK_BOUNDS_SQL}) GROUP BY 1",
+        f"SELECT table_name, 'primary_key', CAST(SUM(rows) AS BIGINT) FROM ({CHECK_PRIMARY_KEY_SQL}) GROUP BY 1",
+        f"SELECT table_name, 'foreign_key', COUNT(*) FROM ({CHECK_FOREIGN_KEYS_SQL}) GROUP BY 1",
+        f"SELECT 'prescription', 'subtype', COUNT(*) FROM ({CHECK_SUBTYPE_SQL}) HAVING COUNT(*) > 0",
+        f"SELECT 'prescription', 'birth_number', COUNT(*) FROM ({CHECK_BIRTH_NUMBER_SQL}) HAVING COUNT(*) > 0",
+        f"SELECT 'drug', 'rx_flag', COUNT(*) FROM ({CHECK_RX_FLAG_SQL}) HAVING COUNT(*) > 0",
+        f"SELECT 'coverage', status, COUNT(*) FROM ({COVERAGE_GUARD_SQL}) WHERE status <> 'ok' GROUP BY 2",
+        f"SELECT 'purchase_item', status, COUNT(*) FROM ({STOCK_GUARD_SQL}) WHERE status <> 'ok' GROUP BY 2",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_SUMMARY_SQL = _data_quality_summary_sql()

@@ -71,3 +71,46 @@ def guarded_item_update(store: Store, purchase_item: DataFrame, purchase: DataFr
     if applied:
         store.write("purchase_item", update_where(purchase_item, condition, assignments))
     return judged.withColumn("applied", F.lit(applied))
+
+
+RENAME_PHARMACY_SQL = """
+SELECT pharmacy_id, CASE WHEN pharmacy_name = '{old}' THEN '{new}' ELSE pharmacy_name END AS pharmacy_name,
+       owner_name, street, postal_code, city, country
+FROM pharmacy
+"""
+
+
+def rename_sequence_sql(renames: Sequence[tuple[str, str]]) -> str:
+    """Plain SQL of `rename_sequence`: nested CASE expressions, innermost first."""
+    name = "pharmacy_name"
+    for old, new in renames:
+        name = f"CASE WHEN {name} = '{old}' THEN '{new}' ELSE {name} END"
+    return f"SELECT pharmacy_id, {name} AS pharmacy_name FROM pharmacy"
+
+
+RENAME_AND_REFRESH_SQL = """
+SELECT 'stale' AS version, pharmacy_name, street, postal_code, city, country
+FROM pharmacy WHERE city = '{city}'
+UNION ALL
+SELECT 'fresh', CASE WHEN pharmacy_name = '{old}' THEN '{new}' ELSE pharmacy_name END,
+       street, postal_code, city, country
+FROM pharmacy WHERE city = '{city}'
+"""
+
+GUARDED_ITEM_UPDATE_SQL = """
+WITH ch AS (SELECT item_id, purchase_id, drug_id, quantity + 1 AS quantity FROM purchase_item
+            WHERE drug_id = (SELECT drug_id FROM drug WHERE drug_name = '{drug_name}')),
+  pp AS (SELECT purchase_id, MAX(pharmacy_id) AS pharmacy_id FROM purchase GROUP BY 1),
+  sp AS (SELECT pharmacy_id, drug_id, COUNT(*) AS n, MAX(quantity) AS q FROM stock GROUP BY 1, 2),
+  f AS (SELECT ch.*, pp.pharmacy_id, sp.n, sp.q, ch.drug_id IN (SELECT drug_id FROM drug) AS drug_ok
+        FROM ch LEFT JOIN pp ON pp.purchase_id = ch.purchase_id
+        LEFT JOIN sp ON sp.pharmacy_id = pp.pharmacy_id AND sp.drug_id = ch.drug_id),
+  o AS (SELECT item_id, CAST(quantity AS INTEGER) AS quantity,
+          CASE WHEN abs(quantity) >= 100000 THEN 'too_long'
+               WHEN purchase_id IS NULL OR drug_id IS NULL OR pharmacy_id IS NULL OR drug_ok IS NOT TRUE
+                    OR n IS NULL THEN 'not_stocked'
+               WHEN n > 1 THEN 'ambiguous_stock' WHEN quantity > q THEN 'insufficient_stock'
+               WHEN quantity IS NULL THEN 'missing_value' ELSE 'ok' END AS outcome
+        FROM f)
+SELECT item_id, quantity, outcome, (SELECT bool_and(outcome = 'ok') FROM o) AS applied FROM o
+"""

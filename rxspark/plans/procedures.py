@@ -145,3 +145,20 @@ def city_avg_price(pharmacy: DataFrame, stock: DataFrame, drug: DataFrame,
         F.col("_mean").cast("double").alias("avg_price"),
         message.alias("message"),
     )
+
+
+PURCHASE_RECEIPTS_SQL = r"""
+WITH d AS (""" + PURCHASE_DETAILS_SQL + r"""),
+  h AS (SELECT DISTINCT purchase_id, found, total FROM d),
+  l AS (SELECT purchase_id, CAST(row_number() OVER (PARTITION BY purchase_id
+                ORDER BY item_id NULLS FIRST, quantity NULLS FIRST, drug_name NULLS FIRST) AS INTEGER) AS line_no,
+               '  ' || COALESCE(drug_name, '') || ': ' || COALESCE(CAST(quantity AS VARCHAR), '') AS text
+        FROM d WHERE item_id IS NOT NULL)
+SELECT purchase_id, 0 AS line_no,
+  CASE WHEN found THEN 'Purchase with ID ' || CAST(purchase_id AS VARCHAR) || ' has a total amount of '
+         || COALESCE(regexp_replace(regexp_replace(CAST(total AS VARCHAR), '(\.[0-9]*?)0+$', '\1'), '\.$', ''), '')
+       ELSE 'Purchase with ID ' || CAST(purchase_id AS VARCHAR) || ' not found' END AS text
+FROM h
+UNION ALL
+SELECT * FROM l
+"""

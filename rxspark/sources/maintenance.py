@@ -64,3 +64,20 @@ def city_pharmacies(pharmacy: DataFrame, city: str) -> DataFrame:
     return pharmacy.where(F.col("city") == F.lit(city)).select(
         "pharmacy_name", "street", "postal_code", "city", "country"
     )
+
+
+RESET_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {s.name}" for s in STORED_TABLES
+)
+
+APPEND_ROWS_SQL = """
+SELECT stock_id, pharmacy_id, drug_id, quantity FROM stock
+UNION ALL
+SELECT stock_id, pharmacy_id, drug_id, quantity FROM stock
+"""
+
+TABLE_SCAN_SQL = "SELECT item_id, purchase_id, drug_id, quantity FROM purchase_item"
+
+CITY_SNAPSHOT_SQL = """
+SELECT pharmacy_name, street, postal_code, city, country FROM pharmacy WHERE city = '{city}'
+"""

@@ -6,8 +6,11 @@ import pytest
 
 from conftest import assert_same_rows, rows_of, sql_rows
 from rxspark import jobs
-from rxspark.operators import checks, guards, lookup
+from rxspark.operators import checks, guards, loads, lookup
+from rxspark.operators import updates
 from rxspark.plans import analytics, billing, procedures, reports
+from rxspark.sources import maintenance
+from rxspark.streaming import runners
 
 ORACLE = {
     "pharmacies_stocking": reports.PHARMACIES_STOCKING_SQL.format(drug_name=jobs.DRUG_NAME),
@@ -35,6 +38,7 @@ ORACLE = {
     "membership_conflicts": checks.MEMBERSHIP_CONFLICTS_SQL,
     "resolve_drug_names": lookup.RESOLVE_DRUG_NAMES_SQL,
     "purchase_details": procedures.PURCHASE_DETAILS_SQL,
+    "purchase_receipts": procedures.PURCHASE_RECEIPTS_SQL,
     "dispensing_log": billing.DISPENSING_LOG_SQL,
     "insurer_statements": billing.INSURER_STATEMENTS_SQL,
     "insurer_claim_totals": billing.INSURER_CLAIM_TOTALS_SQL,
@@ -47,6 +51,29 @@ ORACLE = {
     "purchase_total_reconciliation": analytics.PURCHASE_TOTAL_RECONCILIATION_SQL,
     "late_purchase_quarantine": analytics.LATE_PURCHASE_QUARANTINE_SQL,
     "approx_hot_drugs": analytics.APPROX_HOT_DRUGS_SQL,
+    "load_drugs": loads.LOAD_DRUGS_SQL,
+    "load_insurers": loads.LOAD_INSURERS_SQL,
+    "load_pharmacies": loads.LOAD_PHARMACIES_SQL,
+    "load_purchases": loads.LOAD_PURCHASES_SQL,
+    "load_prescriptions": loads.LOAD_PRESCRIPTIONS_SQL,
+    "load_stock": loads.LOAD_STOCK_SQL,
+    "load_purchase_items": loads.LOAD_PURCHASE_ITEMS_SQL,
+    "load_coverage": loads.LOAD_COVERAGE_SQL,
+    "resolve_purchase_keys": lookup.RESOLVE_PURCHASE_KEYS_SQL,
+    "stream_line_intake": lookup.JUDGE_INTAKE_SQL,
+    "reset_tables": maintenance.RESET_TABLES_SQL,
+    "append_rows": maintenance.APPEND_ROWS_SQL,
+    "table_scan": maintenance.TABLE_SCAN_SQL,
+    "city_snapshot_create": maintenance.CITY_SNAPSHOT_SQL.format(city=jobs.CITY),
+    "rename_pharmacy": updates.RENAME_PHARMACY_SQL.format(old=jobs.RENAME_OLD, new=jobs.RENAME_NEW),
+    "rename_sequence": updates.rename_sequence_sql(jobs.RENAMES),
+    "rename_and_refresh": updates.RENAME_AND_REFRESH_SQL.format(city=jobs.CITY, old=jobs.RENAME_OLD,
+                                                               new=jobs.RENAME_NEW),
+    "guarded_item_update": updates.GUARDED_ITEM_UPDATE_SQL.format(drug_name=jobs.DRUG_NAME),
+    "stream_purchase_dedupe": runners.PURCHASE_DEDUPE_SQL,
+    "stream_daily_revenue": runners.DAILY_REVENUE_SQL,
+    "data_quality_summary": checks.DATA_QUALITY_SUMMARY_SQL,
+    "stream_item_guard": guards.STOCK_GUARD_SQL,
 }
 
 
