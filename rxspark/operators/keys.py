@@ -5,8 +5,9 @@ A global `row_number()` window runs in a single task, and
 partitioned. Both operators here instead range-partition the rows on the
 requested order, materialize that once (range boundaries are sampled, so a
 recomputation could cut elsewhere), and derive positions from the partition
-index and the position inside the sorted partition. Only one count per
-partition reaches the driver.
+index and the position inside the sorted partition, both stored with the
+rows when they are materialized. Only one count per partition reaches the
+driver.
 
 `monotonically_increasing_id()` documents its layout: the partition index in the
 upper 31 bits and the record number within the partition in the lower 33 bits.
@@ -44,13 +45,11 @@ def _ranked(rows: DataFrame, order: list[Column], num_partitions: int | None) ->
         rows.repartitionByRange(_partitions(rows, num_partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    staged = materialize(ordered)
-    return (
-        staged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS).cast("int"))
+        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS).cast("int"))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK)))
         .drop("_mid")
     )
+    return materialize(ordered)
 
 
 def assign_ids(rows: DataFrame, key: str, order_by: Sequence[Column | str], start: int = 0,

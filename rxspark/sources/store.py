@@ -109,7 +109,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where later steps must see exactly the same rows again (generated row
     ids, sampled range boundaries), and where a lost executor must not cause a
-    nondeterministic recomputation.
+    nondeterministic recomputation: the checkpointed rows are read back from the
+    shared folder instead of being recomputed.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
