@@ -19,9 +19,13 @@ stock, so equal lines of one purchase all pass or all fail together.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxspark.sources.store import materialize
+
 NOT_STOCKED = -20002
 INSUFFICIENT_STOCK = -20001
 UNKNOWN_DRUG = -20000
@@ -39,12 +43,30 @@ def stock_pairs(stock: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("_stock_rows"), F.max("quantity").alias("_on_hand"))
 
 
-def with_stock_facts(lines: DataFrame, purchase: DataFrame, stock: DataFrame,
-                     purchase_col: str = "purchase_id", drug_col: str = "drug_id") -> DataFrame:
+@dataclass(frozen=True)
+class StockLookup:
+    """The guard's two lookups: each purchase's pharmacy, and stock per (pharmacy, drug)."""
+
+    pharmacies: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, purchase: DataFrame, stock: DataFrame) -> "StockLookup":
+        return cls(purchase_pharmacy(purchase), stock_pairs(stock))
+
+    def materialized(self) -> "StockLookup":
+        """Both lookups computed once, for a stream that joins them on every micro-batch."""
+        return StockLookup(materialize(self.pharmacies), materialize(self.pairs))
+
+
+def with_stock_facts(lines: DataFrame, purchase: DataFrame | None, stock: DataFrame | None,
+                     purchase_col: str = "purchase_id", drug_col: str = "drug_id",
+                     lookup: StockLookup | None = None) -> DataFrame:
     """Add `_pharmacy_id`, `_stock_rows` and `_on_hand` to each line."""
-    pp = purchase_pharmacy(purchase).withColumnRenamed("purchase_id", "_purchase_id")
+    lookup = lookup or StockLookup.of(purchase, stock)
+    pp = lookup.pharmacies.withColumnRenamed("purchase_id", "_purchase_id")
     joined = lines.join(pp, F.col(purchase_col) == F.col("_purchase_id"), "left").drop("_purchase_id")
-    sp = stock_pairs(stock)
+    sp = lookup.pairs
     cond = (F.col("_pharmacy_id") == F.col("_sp_pharmacy")) & (F.col(drug_col) == F.col("_drug_id"))
     sp = sp.withColumnRenamed("_pharmacy_id", "_sp_pharmacy")
     return joined.join(sp, cond, "left").drop("_sp_pharmacy", "_drug_id")
@@ -77,9 +99,10 @@ def first_failing(rules: list[tuple[str, Column, int | None]]) -> tuple[Column,
 GUARD_COLUMNS = ("item_id", "purchase_id", "drug_id", "quantity", "status", "error_code")
 
 
-def judge_lines(purchase_item: DataFrame, purchase: DataFrame, stock: DataFrame) -> DataFrame:
+def judge_lines(purchase_item: DataFrame, purchase: DataFrame | None, stock: DataFrame | None,
+                lookup: StockLookup | None = None) -> DataFrame:
     """Sale lines with guard `status`, `error_code` and the selling `_pharmacy_id`."""
-    facts = with_stock_facts(purchase_item, purchase, stock)
+    facts = with_stock_facts(purchase_item, purchase, stock, lookup=lookup)
     outcome, code = first_failing(stock_rules(F.col("quantity"), F.col("purchase_id"), F.col("drug_id")))
     return facts.select(
         *purchase_item.columns,
