@@ -13,9 +13,10 @@ batch with joins and a handful of aggregates:
    `duplicate_row`. Distinct rows that share a key are all `conflicting_key`.
    Both are grouped aggregates, whose map-side combine folds a hot key or a
    heavily resent row before any shuffle; no group is collected into one task.
-4. Accepted rows are written as the new version of the stored table and
-   rejected rows, with their outcome, as a separate table. Accepted plus
-   rejected is the input.
+4. The outcome of every row is materialized once more, and accepted rows
+   are written from it as the new version of the stored table and rejected
+   rows, with their outcome, as a separate table: the judging joins run once,
+   not once per output. Accepted plus rejected is the input.
 
 The report returned is read back from those two written tables.
 """
@@ -91,8 +92,10 @@ def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[R
         F.col("_rid").alias("_jrid"),
         F.when(F.col("_versions") > 1, F.lit("conflicting_key")).otherwise(F.lit("accepted")).alias("_judged"),
     )
-    outcomes = staged.join(judged, F.col("_rid") == F.col("_jrid"), "left").withColumn(
-        "outcome", F.coalesce("_rule", "_judged", F.lit("duplicate_row"))
+    outcomes = materialize(
+        staged.join(judged, F.col("_rid") == F.col("_jrid"), "left").select(
+            *columns, "error_code", F.coalesce("_rule", "_judged", F.lit("duplicate_row")).alias("outcome")
+        )
     )
     store.write(spec.name, outcomes.where(F.col("outcome") == "accepted").select(*columns))
     store.write(

@@ -39,8 +39,10 @@ def top_drugs_by_city(purchase_item: DataFrame, purchase: DataFrame, pharmacy: D
     """The `top` drugs by units sold per exact city name, ties broken by drug_id.
 
     Units are summed per (city, drug) before ranking, so the window only sees
-    one row per drug of a city: its groups are bounded by the drug catalog,
-    not by the number of sales.
+    one row per drug of a city. Spark also plans a partial top-`top` per input
+    partition before the shuffle on city (a window group limit), so each
+    city's window holds at most `top` rows per partition, however many drugs
+    the city sells.
     """
     lines = purchase_item.where(F.col("drug_id").isNotNull() & F.col("quantity").isNotNull())
     cities = pharmacy.select(F.col("pharmacy_id").alias("_pharmacy_id"), "city")
