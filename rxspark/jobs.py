@@ -347,7 +347,7 @@ def purchase_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return procedures.purchase_receipts(procedures.purchase_details(t.purchase, t.purchase_item, t.drug))
+    return procedures.purchase_receipts(t.purchase, t.purchase_item, t.drug)
 
 
 def city_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,24 @@ from pyspark.sql import functions as F
 from rxspark.functions import exact_mean, number_text
 from rxspark.operators.keys import number_within_groups
 
-DETAIL_COLUMNS = ("purchase_id", "found", "total", "item_id", "drug_name", "quantity")
+def _requested(purchase: DataFrame, purchase_item: DataFrame, drug: DataFrame,
+               ids: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(found purchases with totals, unknown ids, sale lines of found purchases with drug names)."""
+    if ids is None:
+        ids = purchase.select("purchase_id").unionByName(purchase_item.select("purchase_id"))
+    ids = ids.select("purchase_id").distinct()
+    totals = purchase.groupBy("purchase_id").agg(F.max("total").alias("total"))
+    found = ids.join(totals, "purchase_id")
+    missing = ids.join(totals, "purchase_id", "left_anti")
+    # A purchase with many lines is a hot key on the large side of an inner
+    # join, which adaptive execution can split; purchases without lines come
+    # from an anti join instead of an outer join.
+    lines = (
+        purchase_item.select("purchase_id", "item_id", "drug_id", "quantity")
+        .join(drug.select("drug_id", "drug_name"), "drug_id")
+        .join(found.select("purchase_id"), "purchase_id")
+    )
+    return found, missing, lines
 
 
 def purchase_details(purchase: DataFrame, purchase_item: DataFrame, drug: DataFrame,
@@ -27,18 +44,7 @@ def purchase_details(purchase: DataFrame, purchase_item: DataFrame, drug: DataFr
     line columns; an unknown id gives one row with found false. The total is the
     stored one, not the sum of the lines.
     """
-    if ids is None:
-        ids = purchase.select("purchase_id").unionByName(purchase_item.select("purchase_id"))
-    ids = ids.select("purchase_id").distinct()
-    totals = purchase.groupBy("purchase_id").agg(F.max("total").alias("total"))
-    found = ids.join(totals, "purchase_id")
-    missing = ids.join(totals, "purchase_id", "left_anti")
-    lines = purchase_item.select("purchase_id", "item_id", "drug_id", "quantity").join(
-        drug.select("drug_id", "drug_name"), "drug_id"
-    )
-    # A purchase with many lines is a hot key on the large side of an inner
-    # join, which adaptive execution can split; purchases without lines come
-    # from an anti join instead of an outer join.
+    found, missing, lines = _requested(purchase, purchase_item, drug, ids)
     with_lines = found.join(lines, "purchase_id").select(
         "purchase_id", F.lit(True).alias("found"), "total", "item_id", "drug_name", "quantity"
     )
@@ -73,35 +79,41 @@ LEFT JOIN lines l ON l.purchase_id = ids.purchase_id AND t.purchase_id IS NOT NU
 """
 
 
-def purchase_receipts(details: DataFrame) -> DataFrame:
-    """Receipt text from `purchase_details` rows: line 0 is the header, then one line per item.
+def purchase_receipts(purchase: DataFrame, purchase_item: DataFrame, drug: DataFrame,
+                      ids: DataFrame | None = None) -> DataFrame:
+    """Receipt text of each requested purchase: line 0 is the header, then one line per item.
 
-    Lines follow item_id, then quantity, then drug name. Totals print in plain
-    notation without trailing zeros; nulls print as empty text.
+    The same ids and lines as `purchase_details`. Lines follow item_id, then
+    quantity, then drug name. Totals print in plain notation without trailing
+    zeros; nulls print as empty text. An unknown id gets only a not-found line.
     """
+    found, missing, lines = _requested(purchase, purchase_item, drug, ids)
     pid = F.col("purchase_id").cast("string")
-    headers = details.select("purchase_id", "found", "total").distinct().select(
+    found_headers = found.select(
+        "purchase_id",
+        F.lit(0).alias("line_no"),
+        F.concat_ws("", F.lit("Purchase with ID "), pid, F.lit(" has a total amount of "),
+                    F.coalesce(number_text("total"), F.lit(""))).alias("text"),
+    )
+    missing_headers = missing.select(
         "purchase_id",
         F.lit(0).alias("line_no"),
-        F.when(
-            F.col("found"),
-            F.concat_ws("", F.lit("Purchase with ID "), pid, F.lit(" has a total amount of "),
-                        F.coalesce(number_text("total"), F.lit(""))),
-        ).otherwise(F.concat_ws("", F.lit("Purchase with ID "), pid, F.lit(" not found"))).alias("text"),
+        F.concat_ws("", F.lit("Purchase with ID "), pid, F.lit(" not found")).alias("text"),
     )
-    items = details.where(F.col("item_id").isNotNull()).select("purchase_id", "item_id", "drug_name", "quantity")
-    numbered = number_within_groups(items, ["purchase_id"], ["item_id", "quantity", "drug_name"], "line_no")
-    lines = numbered.select(
+    numbered = number_within_groups(lines.drop("drug_id"), ["purchase_id"],
+                                    ["item_id", "quantity", "drug_name"], "line_no")
+    body = numbered.select(
         "purchase_id",
         "line_no",
         F.concat_ws("", F.lit("  "), F.coalesce("drug_name", F.lit("")), F.lit(": "),
                     F.coalesce(F.col("quantity").cast("string"), F.lit(""))).alias("text"),
     )
-    return headers.unionByName(lines)
+    return found_headers.unionByName(missing_headers).unionByName(body)
 
 
+# Message texts of the city price average: the mean, or no drugs in the city.
 CITY_MESSAGE_PREFIX = "Průměrná cena za lék: "
-CITY_EMPTY_MESSAGE = "Neexistují žádné léky ve městě {city}."
+CITY_EMPTY_PREFIX = "Neexistují žádné léky ve městě "
 
 
 def city_avg_price(pharmacy: DataFrame, stock: DataFrame, drug: DataFrame,
@@ -137,7 +149,7 @@ def city_avg_price(pharmacy: DataFrame, stock: DataFrame, drug: DataFrame,
     count = F.coalesce(F.col("drug_count"), F.lit(0)).cast("bigint")
     message = F.when(
         count == 0,
-        F.concat_ws("", F.lit("Neexistují žádné léky ve městě "), F.col("city"), F.lit(".")),
+        F.concat_ws("", F.lit(CITY_EMPTY_PREFIX), F.col("city"), F.lit(".")),
     ).otherwise(F.concat_ws("", F.lit(CITY_MESSAGE_PREFIX), F.coalesce(number_text("_mean"), F.lit(""))))
     return joined.select(
         "city",

@@ -105,10 +105,9 @@ def test_ambiguous_name_fails_the_lookup(spark, seed):
 
 def test_receipts_and_not_found(spark, seed):
     s = seed
-    details = procedures.purchase_details(
-        s["purchase"], s["purchase_item"], s["drug"], spark.createDataFrame([(1,), (99,)], "purchase_id bigint")
-    )
-    text = {(r[0], r[1]): r[2] for r in procedures.purchase_receipts(details).collect()}
+    ids = spark.createDataFrame([(1,), (99,)], "purchase_id bigint")
+    text = {(r[0], r[1]): r[2] for r in procedures.purchase_receipts(
+        s["purchase"], s["purchase_item"], s["drug"], ids).collect()}
     assert text == {
         (1, 0): "Purchase with ID 1 has a total amount of 59.8",
         (1, 1): "  Paralen: 2",
