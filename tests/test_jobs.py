@@ -283,3 +283,19 @@ def test_city_avg_price_against_python(spark, sf001):
         assert Decimal(got[city]["message"].split(": ")[1]) == mean.quantize(Decimal("1e-20"))
     assert got[jobs.EXTRA_CITY]["drug_count"] == 0
     assert got[jobs.EXTRA_CITY]["message"] == f"Neexistují žádné léky ve městě {jobs.EXTRA_CITY}."
+
+
+def test_coverage_feed_from_csv(spark, sf001, tmp_path):
+    """A feed delivered as CSV with a header imports exactly like the Parquet one."""
+    from rxspark.schema import COVERAGE_FEED
+    from rxspark.sources.tables import read_declared
+
+    t = Tables(spark, sf001)
+    csv_dir = str(tmp_path / "feed_csv")
+    t.coverage_feed.write.option("header", True).csv(csv_dir)
+    feed = read_declared(spark, csv_dir, COVERAGE_FEED.schema, fmt="csv")
+    assert_same_rows(rows_of(feed), rows_of(t.coverage_feed))
+    a = coverage_import.import_coverage(Store.for_run(spark, "test_csv_feed"), feed, t.coverage, t.drug, t.insurer)
+    b = coverage_import.import_coverage(Store.for_run(spark, "test_parquet_feed"), t.coverage_feed, t.coverage,
+                                        t.drug, t.insurer)
+    assert_same_rows(rows_of(a), rows_of(b))
