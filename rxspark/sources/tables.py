@@ -28,9 +28,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Timestamps in CSV feeds, to the microsecond, as Spark writes them with this pattern.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType, strict: bool = True,
-                  fmt: str = "parquet") -> DataFrame:
-    """Read `path` with `schema`; with `strict`, fail when the file's schema differs."""
+                  fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read `path` with `schema`; with `strict`, fail when a Parquet file's schema differs.
+
+    CSV is read with a header line and microsecond timestamps unless `options`
+    say otherwise; a field that does not parse as its declared type makes the
+    read fail rather than turn into a null.
+    """
     if strict and fmt == "parquet":
         found = spark.read.parquet(path).schema
         if _shape(found) != _shape(schema):
@@ -39,8 +48,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, strict: bo
             )
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+        csv_options = {"header": "true", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "mode": "FAILFAST",
+                       **options}
+        return reader.options(**csv_options).csv(path)
+    return reader.format(fmt).options(**options).load(path)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec | str, strict: bool = False) -> DataFrame:

@@ -288,11 +288,11 @@ def test_city_avg_price_against_python(spark, sf001):
 def test_coverage_feed_from_csv(spark, sf001, tmp_path):
     """A feed delivered as CSV with a header imports exactly like the Parquet one."""
     from rxspark.schema import COVERAGE_FEED
-    from rxspark.sources.tables import read_declared
+    from rxspark.sources.tables import CSV_TIMESTAMP_FORMAT, read_declared
 
     t = Tables(spark, sf001)
     csv_dir = str(tmp_path / "feed_csv")
-    t.coverage_feed.write.option("header", True).csv(csv_dir)
+    t.coverage_feed.write.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(csv_dir)
     feed = read_declared(spark, csv_dir, COVERAGE_FEED.schema, fmt="csv")
     assert_same_rows(rows_of(feed), rows_of(t.coverage_feed))
     a = coverage_import.import_coverage(Store.for_run(spark, "test_csv_feed"), feed, t.coverage, t.drug, t.insurer)
