@@ -20,7 +20,10 @@ def frame(spark, spec, rows):
 
 @pytest.fixture()
 def seed(spark):
-    """A small pharmacy world: two pharmacies, five drugs, three purchases."""
+    """A small pharmacy world: two pharmacies, five drugs, three purchases.
+
+    Names, owners and addresses are made up for the tests.
+    """
     d = Decimal
     drug = frame(spark, DRUG, [
         (1, "Paralen", d("29.90"), 0), (2, "Aspirin", d("39.90"), 0), (3, "Strepsils", d("69.90"), 0),
@@ -128,6 +131,7 @@ def test_city_average_counts_distinct_pairs(spark, seed):
 
 
 def test_expressions(spark):
+    # Birth numbers made up for the test: only their shape matters.
     df = spark.createDataFrame(
         [("123456789",), ("1234567890",), ("123456/789",), ("123456/7890",), ("12345/6789",),
          ("123456/78",), ("123456-7890",), ("12345678901",), ("123456789\n",)],
@@ -157,3 +161,48 @@ def test_check_bounds_counts_bytes(spark):
     got = sorted(tuple(r) for r in checks.check_bounds(t).collect())
     assert got == [("drug", 1, "drug_name"), ("drug", 2, "rx_only")]
     assert [tuple(r) for r in checks.check_rx_flag(drugs).collect()] == [(2, 12)]
+
+
+def test_first_version_seed_rejects_two_lines(spark, seed):
+    """Without the second pharmacy's Paralen stock, two of five lines are not stocked."""
+    from rxspark.operators.loads import load_purchase_items
+    from rxspark.sources.store import Store
+
+    stock = seed["stock"].where(F.col("stock_id") != 5)
+    items = seed["purchase_item"].unionByName(frame(spark, PURCHASE_ITEM, [(5, 2, 2, 2)]))
+    result = load_purchase_items(Store.for_run(spark, "test_first_seed"), items, seed["purchase"], stock,
+                                 seed["drug"])
+    got = {r["item_id"]: (r["outcome"], r["error_code"]) for r in result.report.collect()}
+    assert got == {1: ("accepted", None), 2: ("not_stocked", -20002), 3: ("accepted", None),
+                   4: ("accepted", None), 5: ("not_stocked", -20002)}
+    assert result.accepted.count() == 3
+
+
+def test_snapshot_is_stale_until_refreshed(spark, seed):
+    from rxspark.operators.updates import rename_pharmacy
+    from rxspark.sources.maintenance import Snapshot, city_pharmacies
+    from rxspark.sources.store import Store
+
+    store = Store.for_run(spark, "test_snapshot")
+    store.write("pharmacy", seed["pharmacy"])
+    snapshot = Snapshot(store, "brno", lambda: city_pharmacies(store.read("pharmacy"), "Brno"))
+    assert sorted(r[0] for r in snapshot.create().collect()) == ["Nejlepší lékárna", "Vaše lékárna"]
+    rename_pharmacy(store, store.read("pharmacy"), "Vaše lékárna", "Přírodní lékárna")
+    assert sorted(r[0] for r in snapshot.read().collect()) == ["Nejlepší lékárna", "Vaše lékárna"]
+    assert sorted(r[0] for r in snapshot.refresh().collect()) == ["Nejlepší lékárna", "Přírodní lékárna"]
+
+
+def test_guarded_update_fires_only_on_watched_columns(spark, seed):
+    from rxspark.operators.updates import guarded_item_update
+    from rxspark.sources.store import Store
+
+    s = seed
+    store = Store.for_run(spark, "test_guarded_update")
+    too_many = guarded_item_update(store, s["purchase_item"], s["purchase"], s["stock"], s["drug"],
+                                   F.col("item_id") == 1, {"quantity": F.lit(51)}).collect()
+    assert [(r["outcome"], r["applied"]) for r in too_many] == [("insufficient_stock", False)]
+    assert not store.exists("purchase_item")
+    other_drug = guarded_item_update(store, s["purchase_item"], s["purchase"], s["stock"], s["drug"],
+                                     F.col("item_id") == 1, {"drug_id": F.lit(5)}).collect()
+    assert [(r["outcome"], r["applied"]) for r in other_drug] == [("ok", True)]
+    assert store.read("purchase_item").where("item_id = 1").first()["drug_id"] == 5
