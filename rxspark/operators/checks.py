@@ -85,7 +85,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     for fk in FOREIGN_KEYS:
         child = tables[fk.table]
         spec = SPECS[fk.table]
-        parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
         orphans = child.where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti")
         frames.append(
             orphans.select(

@@ -50,7 +50,7 @@ def upsert_coverage(coverage: DataFrame, winners: DataFrame) -> DataFrame:
     updated = coverage.join(w, PAIR, "left").select(
         "coverage_id", *PAIR, F.coalesce("_amount", "amount").cast("decimal(10,2)").alias("amount")
     )
-    fresh = w.join(coverage.select(*PAIR), PAIR, "left_anti")
+    fresh = w.join(coverage.select(*PAIR).distinct(), PAIR, "left_anti")
     start = coverage.agg(F.max("coverage_id")).first()[0] or 0
     added = assign_ids(fresh, "coverage_id", PAIR, start).select(
         "coverage_id", *PAIR, F.col("_amount").cast("decimal(10,2)").alias("amount")

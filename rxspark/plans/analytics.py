@@ -75,7 +75,7 @@ SELECT city, rank, drug_id, units FROM r WHERE rank <= 10
 
 def uncovered_rx_drugs(drug: DataFrame, coverage: DataFrame, purchase_item: DataFrame) -> DataFrame:
     """Prescription-only drugs without any listed contribution, with their sale-line counts."""
-    covered = coverage.where(F.col("amount").isNotNull()).select("drug_id")
+    covered = coverage.where(F.col("amount").isNotNull()).select("drug_id").distinct()
     sold = purchase_item.groupBy("drug_id").agg(F.count("*").alias("lines_sold"))
     return (
         drug.where(F.col("rx_only") == 1)

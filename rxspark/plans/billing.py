@@ -230,7 +230,7 @@ def rx_only_audit(purchase_item: DataFrame, drug: DataFrame, prescription: DataF
     rx_drugs = drug.where(F.col("rx_only") == 1).select("drug_id")
     return (
         purchase_item.join(rx_drugs, "drug_id", "left_semi")
-        .join(prescription.select("purchase_id"), "purchase_id", "left_anti")
+        .join(prescription.select("purchase_id").distinct(), "purchase_id", "left_anti")
         .select("item_id", "purchase_id", "drug_id")
     )
 

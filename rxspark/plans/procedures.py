@@ -48,7 +48,7 @@ def purchase_details(purchase: DataFrame, purchase_item: DataFrame, drug: DataFr
     with_lines = found.join(lines, "purchase_id").select(
         "purchase_id", F.lit(True).alias("found"), "total", "item_id", "drug_name", "quantity"
     )
-    no_lines = found.join(lines.select("purchase_id"), "purchase_id", "left_anti").select(
+    no_lines = found.join(lines.select("purchase_id").distinct(), "purchase_id", "left_anti").select(
         "purchase_id",
         F.lit(True).alias("found"),
         "total",
