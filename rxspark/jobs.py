@@ -34,7 +34,7 @@ from rxspark.operators.loads import (
 from rxspark.operators.updates import guarded_item_update as update_items
 from rxspark.operators.updates import rename_pharmacy as rename, rename_sequence as renames
 from rxspark.plans import analytics, billing, procedures, reports
-from rxspark.schema import PURCHASE_ITEM, SPECS, STOCK
+from rxspark.schema import SPECS, STOCK
 from rxspark.sources.maintenance import Snapshot, append_rows as append, city_pharmacies, reset_tables as reset
 from rxspark.sources.store import Store
 from rxspark.sources.tables import Tables, read_declared, table_path
@@ -378,6 +378,18 @@ def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.insurer_claim_totals(_claims(_t(spark, data_dir)))
 
 
+def patient_copayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurer's and patient's share of each claimable prescription line."""
+    return billing.patient_copayments(_claims(_t(spark, data_dir)))
+
+
+def uncovered_prescription_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription lines an insured patient's insurer lists no single amount for."""
+    t = _t(spark, data_dir)
+    return billing.uncovered_prescription_lines(t.purchase, t.prescription, t.purchase_item, t.coverage,
+                                                t.membership)
+
+
 def unbillable_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return billing.unbillable_prescriptions(t.prescription, t.purchase, t.membership)

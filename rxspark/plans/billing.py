@@ -49,44 +49,98 @@ def patient_insurers(membership: DataFrame) -> DataFrame:
     )
 
 
-def pair_amounts(coverage: DataFrame) -> DataFrame:
-    """Per (insurer, drug) with exactly one distinct non-null amount: that amount."""
+def pair_amount_counts(coverage: DataFrame) -> DataFrame:
+    """Per (insurer, drug): `_amounts` distinct non-null amounts and the amount when unique."""
     return (
         coverage.where(F.col("amount").isNotNull() & F.col("drug_id").isNotNull())
         .select("insurer_id", "drug_id", "amount")
         .distinct()
         .groupBy("insurer_id", "drug_id")
         .agg(F.count("*").alias("_amounts"), F.max("amount").alias("amount"))
-        .where(F.col("_amounts") == 1)
-        .drop("_amounts")
     )
 
 
-def claimable_lines(purchase: DataFrame, prescription: DataFrame, purchase_item: DataFrame,
-                    drug: DataFrame, coverage: DataFrame, membership: DataFrame) -> DataFrame:
-    """Claimable sale lines with insurer_id, month, drug_id, quantity, claim and birth_number."""
+def pair_amounts(coverage: DataFrame) -> DataFrame:
+    """Per (insurer, drug) with exactly one distinct non-null amount: that amount."""
+    return pair_amount_counts(coverage).where(F.col("_amounts") == 1).drop("_amounts")
+
+
+def insured_lines(purchase: DataFrame, prescription: DataFrame, purchase_item: DataFrame,
+                  membership: DataFrame) -> DataFrame:
+    """Distinct sale lines of prescription purchases whose patient has exactly one insurer.
+
+    Adds purchased_at, birth_number (without '/') and insurer_id to the line.
+    """
     sales = purchase.groupBy("purchase_id").agg(F.max("purchased_at").alias("purchased_at"))
     patients = purchase_patients(prescription).where(F.col("_patients") == 1).drop("_patients")
     insurers = patient_insurers(membership).where(F.col("_insurers") == 1).drop("_insurers")
-    prices = drug.where(F.col("price").isNotNull()).select("drug_id", "price").distinct()
     lines = purchase_item.distinct().where(F.col("quantity").isNotNull() & F.col("drug_id").isNotNull())
+    return lines.join(sales, "purchase_id").join(patients, "purchase_id").join(insurers, "birth_number")
+
+
+def claimable_lines(purchase: DataFrame, prescription: DataFrame, purchase_item: DataFrame,
+                    drug: DataFrame, coverage: DataFrame, membership: DataFrame) -> DataFrame:
+    """Claimable sale lines: item and purchase ids, insurer_id, month, drug_id, quantity,
+    price, the insurer's amount per unit, the claim and the patient's birth_number."""
+    prices = drug.where(F.col("price").isNotNull()).select("drug_id", "price").distinct()
     return (
-        lines.join(sales, "purchase_id")
-        .join(patients, "purchase_id")
-        .join(insurers, "birth_number")
+        insured_lines(purchase, prescription, purchase_item, membership)
         .join(pair_amounts(coverage), ["insurer_id", "drug_id"])
         .join(prices, "drug_id")
         .select(
+            "item_id",
+            "purchase_id",
             "insurer_id",
             month_of("purchased_at").alias("month"),
             "drug_id",
             "quantity",
+            "price",
+            "amount",
             (F.col("quantity") * F.least("amount", "price")).alias("claim"),
             "birth_number",
         )
     )
 
 
+def patient_copayments(claims: DataFrame) -> DataFrame:
+    """Per claimable line: what the insurer pays and what the patient pays at the counter.
+
+    The insurer pays the lesser of its amount and the price per unit; the patient
+    pays the rest of the line's value at catalog price.
+    """
+    value = F.col("quantity") * F.col("price")
+    return claims.select(
+        "item_id",
+        "purchase_id",
+        "insurer_id",
+        "drug_id",
+        "quantity",
+        F.col("claim").cast("decimal(38,2)").alias("insurer_share"),
+        (value - F.col("claim")).cast("decimal(38,2)").alias("patient_share"),
+    )
+
+
+def uncovered_prescription_lines(purchase: DataFrame, prescription: DataFrame, purchase_item: DataFrame,
+                                 coverage: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per insurer and drug: prescription lines of its members it cannot be billed for.
+
+    The patient maps to exactly one insurer, but that insurer lists no amount
+    for the drug ('not_covered') or several different ones ('conflicting_amounts').
+    """
+    counts = pair_amount_counts(coverage).drop("amount")
+    reason = F.when(F.col("_amounts").isNull(), F.lit("not_covered")).when(
+        F.col("_amounts") > 1, F.lit("conflicting_amounts")
+    )
+    return (
+        insured_lines(purchase, prescription, purchase_item, membership)
+        .join(counts, ["insurer_id", "drug_id"], "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .groupBy("insurer_id", "drug_id", "reason")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").cast("bigint").alias("units"))
+    )
+
+
 CLAIMABLE_LINES_SQL = """
 WITH sales AS (SELECT purchase_id, MAX(purchased_at) AS purchased_at FROM purchase GROUP BY 1),
   rx AS (SELECT purchase_id, COUNT(*) AS n, MAX(bn) AS bn
@@ -101,15 +155,33 @@ WITH sales AS (SELECT purchase_id, MAX(purchased_at) AS purchased_at FROM purcha
           GROUP BY 1, 2),
   prices AS (SELECT DISTINCT drug_id, price FROM drug WHERE price IS NOT NULL),
   lines AS (SELECT DISTINCT * FROM purchase_item WHERE quantity IS NOT NULL AND drug_id IS NOT NULL),
-  claim AS (
-    SELECT mem.insurer_id, strftime(s.purchased_at, '%Y-%m') AS month, l.drug_id, l.quantity,
-           l.quantity * least(amt.amount, p.price) AS claim, rx.bn
+  insured AS (
+    SELECT l.*, s.purchased_at, rx.bn, mem.insurer_id
     FROM lines l
     JOIN sales s ON s.purchase_id = l.purchase_id
     JOIN rx ON rx.purchase_id = l.purchase_id AND rx.n = 1
-    JOIN mem ON mem.bn = rx.bn AND mem.n = 1
-    JOIN amt ON amt.insurer_id = mem.insurer_id AND amt.drug_id = l.drug_id AND amt.n = 1
-    JOIN prices p ON p.drug_id = l.drug_id)
+    JOIN mem ON mem.bn = rx.bn AND mem.n = 1),
+  claim AS (
+    SELECT i.item_id, i.purchase_id, i.insurer_id, strftime(i.purchased_at, '%Y-%m') AS month, i.drug_id,
+           i.quantity, p.price, amt.amount, i.quantity * least(amt.amount, p.price) AS claim, i.bn
+    FROM insured i
+    JOIN amt ON amt.insurer_id = i.insurer_id AND amt.drug_id = i.drug_id AND amt.n = 1
+    JOIN prices p ON p.drug_id = i.drug_id)
+"""
+
+PATIENT_COPAYMENTS_SQL = CLAIMABLE_LINES_SQL + """
+SELECT item_id, purchase_id, insurer_id, drug_id, quantity, CAST(claim AS DECIMAL(38,2)) AS insurer_share,
+       CAST(quantity * price - claim AS DECIMAL(38,2)) AS patient_share
+FROM claim
+"""
+
+UNCOVERED_PRESCRIPTION_LINES_SQL = CLAIMABLE_LINES_SQL + """
+SELECT i.insurer_id, i.drug_id,
+       CASE WHEN amt.n IS NULL THEN 'not_covered' ELSE 'conflicting_amounts' END AS reason,
+       COUNT(*) AS lines, CAST(SUM(i.quantity) AS BIGINT) AS units
+FROM insured i LEFT JOIN amt ON amt.insurer_id = i.insurer_id AND amt.drug_id = i.drug_id
+WHERE amt.n IS NULL OR amt.n > 1
+GROUP BY 1, 2, 3
 """
 
 

@@ -42,6 +42,8 @@ ORACLE = {
     "dispensing_log": billing.DISPENSING_LOG_SQL,
     "insurer_statements": billing.INSURER_STATEMENTS_SQL,
     "insurer_claim_totals": billing.INSURER_CLAIM_TOTALS_SQL,
+    "patient_copayments": billing.PATIENT_COPAYMENTS_SQL,
+    "uncovered_prescription_lines": billing.UNCOVERED_PRESCRIPTION_LINES_SQL,
     "unbillable_prescriptions": billing.UNBILLABLE_PRESCRIPTIONS_SQL,
     "rx_only_audit": billing.RX_ONLY_AUDIT_SQL,
     "stock_availability": billing.STOCK_AVAILABILITY_SQL,
