@@ -48,7 +48,8 @@ from rxspark.schema import (
     STOCK,
     TableSpec,
 )
-from rxspark.sources.store import Store, materialize
+from rxspark.parallel import in_parallel
+from rxspark.sources.store import Store, ensure_checkpoint_dir, materialize
 
 Rule = tuple[str, Column, "int | None"]
 
@@ -206,23 +207,29 @@ def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: D
 def full_reload(store: Store, raw) -> DataFrame:
     """Load all eight tables, parents first; children see only accepted parents.
 
-    `raw` maps table names to the incoming frames. Returns rows per table and
-    outcome; for each table they sum to its input row count.
+    `raw` maps table names to the incoming frames. The drug, insurer and
+    pharmacy loads run concurrently, then purchases, then prescriptions, stock
+    and coverage concurrently, then sale lines, which need the accepted stock.
+    Returns rows per table and outcome; for each table they sum to its input
+    row count.
     """
-    results = [
-        load_drugs(store, raw["drug"]),
-        load_insurers(store, raw["insurer"]),
-        load_pharmacies(store, raw["pharmacy"]),
-    ]
+    ensure_checkpoint_dir(store.spark)
+    results = in_parallel(
+        lambda: load_drugs(store, raw["drug"]),
+        lambda: load_insurers(store, raw["insurer"]),
+        lambda: load_pharmacies(store, raw["pharmacy"]),
+    )
     results.append(load_purchases(store, raw["purchase"], store.read("pharmacy")))
-    results.append(load_prescriptions(store, raw["prescription"], store.read("purchase")))
-    results.append(load_stock(store, raw["stock"], store.read("pharmacy"), store.read("drug")))
+    results += in_parallel(
+        lambda: load_prescriptions(store, raw["prescription"], store.read("purchase")),
+        lambda: load_stock(store, raw["stock"], store.read("pharmacy"), store.read("drug")),
+        lambda: load_coverage(store, raw["coverage"], store.read("drug"), store.read("insurer")),
+    )
     results.append(
         load_purchase_items(
             store, raw["purchase_item"], store.read("purchase"), store.read("stock"), store.read("drug")
         )
     )
-    results.append(load_coverage(store, raw["coverage"], store.read("drug"), store.read("insurer")))
     counts = [
         r.report.groupBy("outcome").agg(F.count("*").alias("rows")).select(
             F.lit(r.table).alias("table_name"), "outcome", "rows"

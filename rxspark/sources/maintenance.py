@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.schema import STORED_TABLES
-from rxspark.sources.store import Store
+from rxspark.parallel import in_parallel
+from rxspark.sources.store import Store, ensure_checkpoint_dir
 
 
 def typed(df: DataFrame, spec) -> DataFrame:
@@ -16,17 +18,30 @@ def typed(df: DataFrame, spec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
 
+# The stored tables in tiers: each tier's parents are all in earlier tiers.
+RESET_TIERS = (("drug", "insurer", "pharmacy"), ("purchase",),
+               ("prescription", "purchase_item", "stock", "coverage"))
+
+
 def reset_tables(store: Store, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Write typed copies of the eight tables as fresh versions, parents first.
 
-    Returns one row per table with the number of rows written, counted from
-    the committed version. Nothing is changed, dropped or deduplicated.
+    Tables of one tier are written concurrently. Returns one row per table with
+    the number of rows written, counted from the committed versions in a single
+    job. Nothing is changed, dropped or deduplicated.
     """
-    counts = []
-    for spec in STORED_TABLES:
-        store.write(spec.name, typed(frames[spec.name], spec))
-        counts.append((spec.name, store.read(spec.name).count()))
-    return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    specs = {s.name: s for s in STORED_TABLES}
+    ensure_checkpoint_dir(store.spark)
+    for tier in RESET_TIERS:
+        in_parallel(*[
+            (lambda name=name: store.write(name, typed(frames[name], specs[name]))) for name in tier
+        ])
+    counts = [
+        store.read(s.name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(s.name).alias("table_name"), "row_count")
+        for s in STORED_TABLES
+    ]
+    return reduce(lambda a, b: a.unionByName(b), counts)
 
 
 def append_rows(store: Store, name: str, batch: DataFrame) -> DataFrame:
