@@ -239,30 +239,6 @@ def full_reload(store: Store, raw) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def _load_sql(spec: TableSpec, rule_case: str, report: str = "", extra: str = "",
-              codes: dict[str, int] | None = None) -> str:
-    """Plain SQL of a validated load's outcome per input row, for DuckDB.
-
-    With `codes` (outcome -> error code) the statement also returns error_code.
-    """
-    cols = ", ".join(spec.columns)
-    report = report or spec.key
-    code = ""
-    if codes is not None:
-        whens = " ".join(f"WHEN rule = '{k}' THEN {v}" for k, v in codes.items())
-        code = f", CAST(CASE {whens} END AS INTEGER) AS error_code"
-    return f"""
-WITH r AS (SELECT *, CASE {rule_case} END AS rule FROM (SELECT t.*{extra} FROM {spec.name} t)),
-  p AS (SELECT *, row_number() OVER (PARTITION BY {cols}) AS copy FROM r WHERE rule IS NULL),
-  v AS (SELECT {spec.key} AS vkey, COUNT(*) AS versions FROM (SELECT DISTINCT {cols} FROM p) GROUP BY 1)
-SELECT {report}, rule AS outcome{code} FROM r WHERE rule IS NOT NULL
-UNION ALL
-SELECT {report}, CASE WHEN copy > 1 THEN 'duplicate_row' WHEN versions > 1 THEN 'conflicting_key'
-                      ELSE 'accepted' END{", CAST(NULL AS INTEGER)" if codes is not None else ""}
-FROM p JOIN v ON v.vkey IS NOT DISTINCT FROM p.{spec.key}
-"""
-
-
 def _missing_sql(spec: TableSpec, columns: tuple[str, ...] | None = None) -> str:
     text = set(spec.text_columns())
     return " OR ".join(f"{c} IS NULL OR {c} = ''" if c in text else f"{c} IS NULL"
@@ -273,64 +249,127 @@ def _too_long_sql(spec: TableSpec) -> str:
     return " OR ".join(f"strlen({c}) > {n}" for c, n in spec.text_limits.items())
 
 
-LOAD_DRUGS_SQL = _load_sql(
-    DRUG,
-    f"WHEN {_too_long_sql(DRUG)} THEN 'too_long' WHEN {_missing_sql(DRUG)} THEN 'missing_value' "
-    "WHEN rx_only NOT IN (0, 1) THEN 'bad_flag'",
-)
-LOAD_INSURERS_SQL = _load_sql(
-    INSURER, f"WHEN {_too_long_sql(INSURER)} THEN 'too_long' WHEN {_missing_sql(INSURER)} THEN 'missing_value'"
-)
-LOAD_PHARMACIES_SQL = _load_sql(
-    PHARMACY,
-    f"WHEN {_too_long_sql(PHARMACY)} OR abs(postal_code) >= 10000000000 THEN 'too_long' "
-    f"WHEN {_missing_sql(PHARMACY)} THEN 'missing_value'",
-)
-LOAD_PURCHASES_SQL = _load_sql(
-    PURCHASE,
-    "WHEN purchased_at IS NULL OR total IS NULL OR pharmacy_id IS NULL THEN 'missing_value' "
-    "WHEN NOT parent_ok THEN 'unknown_parent'",
-    extra=", t.pharmacy_id IN (SELECT pharmacy_id FROM pharmacy) AS parent_ok",
-)
-LOAD_PRESCRIPTIONS_SQL = _load_sql(
-    PRESCRIPTION,
-    "WHEN strlen(birth_number) > 11 THEN 'too_long' "
-    "WHEN birth_number IS NULL OR birth_number = '' THEN 'missing_value' "
-    "WHEN NOT regexp_full_match(birth_number, '[0-9]{6}/?[0-9]{3,4}') THEN 'bad_pattern' "
-    "WHEN parent_ok IS NOT TRUE THEN 'unknown_parent'",
-    report="purchase_id, birth_number",
-    extra=", t.purchase_id IN (SELECT purchase_id FROM purchase) AS parent_ok",
-)
-LOAD_STOCK_SQL = _load_sql(
-    STOCK,
-    "WHEN abs(quantity) >= 10000000000 THEN 'too_long' "
-    f"WHEN {_missing_sql(STOCK)} THEN 'missing_value' "
-    "WHEN NOT (pharmacy_ok AND drug_ok) THEN 'unknown_parent'",
-    extra=", t.pharmacy_id IN (SELECT pharmacy_id FROM pharmacy) AS pharmacy_ok, "
-    "t.drug_id IN (SELECT drug_id FROM drug) AS drug_ok",
-)
-_ITEM_FACTS = """, (SELECT MAX(p.pharmacy_id) FROM purchase p WHERE p.purchase_id = t.purchase_id) AS ph,
-  t.drug_id IN (SELECT drug_id FROM drug) AS drug_ok"""
-_ITEM_RULES = """WHEN abs(quantity) >= 100000 THEN 'too_long'
+@dataclass(frozen=True)
+class _LoadStatement:
+    """A load's rules in SQL. `source` names tables as {table} placeholders."""
+
+    spec: TableSpec
+    rules: str
+    source: str = "(SELECT * FROM {self})"
+    report: str = ""
+    codes: dict[str, int] | None = None
+
+    def judged(self, names: dict[str, str]) -> str:
+        """Every input row with all its columns, outcome and error_code."""
+        cols = ", ".join(self.spec.columns)
+        whens = " ".join(f"WHEN rule = '{k}' THEN {v}" for k, v in (self.codes or {}).items())
+        code = f"CASE {whens} END" if whens else "NULL"
+        source = self.source.format(self=names[self.spec.name], **names)
+        return f"""
+WITH r AS (SELECT *, CASE {self.rules} END AS rule FROM {source}),
+  p AS (SELECT *, row_number() OVER (PARTITION BY {cols}) AS copy FROM r WHERE rule IS NULL),
+  v AS (SELECT {self.spec.key} AS vkey, COUNT(*) AS versions FROM (SELECT DISTINCT {cols} FROM p) GROUP BY 1)
+SELECT {cols}, rule AS outcome, CAST({code} AS INTEGER) AS error_code FROM r WHERE rule IS NOT NULL
+UNION ALL
+SELECT {cols}, CASE WHEN copy > 1 THEN 'duplicate_row' WHEN versions > 1 THEN 'conflicting_key'
+                    ELSE 'accepted' END, CAST(NULL AS INTEGER)
+FROM p JOIN v ON v.vkey IS NOT DISTINCT FROM p.{self.spec.key}
+"""
+
+    def report_sql(self) -> str:
+        """Plain SQL of the load's report (key, outcome and, where it has codes, error_code)."""
+        names = {t: t for t in ("drug", "insurer", "pharmacy", "purchase", "prescription", "purchase_item",
+                                "stock", "coverage")}
+        report = self.report or self.spec.key
+        code = ", error_code" if self.codes is not None else ""
+        return f"SELECT {report}, outcome{code} FROM ({self.judged(names)})"
+
+
+_STATEMENTS = {
+    "drug": _LoadStatement(
+        DRUG,
+        f"WHEN {_too_long_sql(DRUG)} THEN 'too_long' WHEN {_missing_sql(DRUG)} THEN 'missing_value' "
+        "WHEN rx_only NOT IN (0, 1) THEN 'bad_flag'",
+    ),
+    "insurer": _LoadStatement(
+        INSURER, f"WHEN {_too_long_sql(INSURER)} THEN 'too_long' WHEN {_missing_sql(INSURER)} THEN 'missing_value'"
+    ),
+    "pharmacy": _LoadStatement(
+        PHARMACY,
+        f"WHEN {_too_long_sql(PHARMACY)} OR abs(postal_code) >= 10000000000 THEN 'too_long' "
+        f"WHEN {_missing_sql(PHARMACY)} THEN 'missing_value'",
+    ),
+    "purchase": _LoadStatement(
+        PURCHASE,
+        "WHEN purchased_at IS NULL OR total IS NULL OR pharmacy_id IS NULL THEN 'missing_value' "
+        "WHEN NOT parent_ok THEN 'unknown_parent'",
+        "(SELECT t.*, t.pharmacy_id IN (SELECT pharmacy_id FROM {pharmacy}) AS parent_ok FROM {self} t)",
+    ),
+    "prescription": _LoadStatement(
+        PRESCRIPTION,
+        "WHEN strlen(birth_number) > 11 THEN 'too_long' "
+        "WHEN birth_number IS NULL OR birth_number = '' THEN 'missing_value' "
+        "WHEN NOT regexp_full_match(birth_number, '[0-9]{6}/?[0-9]{3,4}') THEN 'bad_pattern' "
+        "WHEN parent_ok IS NOT TRUE THEN 'unknown_parent'",
+        "(SELECT t.*, t.purchase_id IN (SELECT purchase_id FROM {purchase}) AS parent_ok FROM {self} t)",
+        report="purchase_id, birth_number",
+    ),
+    "stock": _LoadStatement(
+        STOCK,
+        "WHEN abs(quantity) >= 10000000000 THEN 'too_long' "
+        f"WHEN {_missing_sql(STOCK)} THEN 'missing_value' "
+        "WHEN NOT (pharmacy_ok AND drug_ok) THEN 'unknown_parent'",
+        "(SELECT t.*, t.pharmacy_id IN (SELECT pharmacy_id FROM {pharmacy}) AS pharmacy_ok, "
+        "t.drug_id IN (SELECT drug_id FROM {drug}) AS drug_ok FROM {self} t)",
+    ),
+    "purchase_item": _LoadStatement(
+        PURCHASE_ITEM,
+        """WHEN abs(quantity) >= 100000 THEN 'too_long'
   WHEN purchase_id IS NULL OR drug_id IS NULL OR ph IS NULL OR drug_ok IS NOT TRUE OR n IS NULL THEN 'not_stocked'
   WHEN n > 1 THEN 'ambiguous_stock' WHEN quantity > q THEN 'insufficient_stock'
-  WHEN quantity IS NULL THEN 'missing_value'"""
-LOAD_PURCHASE_ITEMS_SQL = _load_sql(
-    PURCHASE_ITEM,
-    _ITEM_RULES,
-    extra=_ITEM_FACTS,
-    codes={"not_stocked": -20002, "insufficient_stock": -20001},
-).replace(
-    f"FROM (SELECT t.*{_ITEM_FACTS} FROM purchase_item t)",
-    f"FROM (SELECT f.*, s.n, s.q FROM (SELECT t.*{_ITEM_FACTS} FROM purchase_item t) f "
-    "LEFT JOIN (SELECT pharmacy_id, drug_id, COUNT(*) AS n, MAX(quantity) AS q FROM stock GROUP BY 1, 2) s "
-    "ON s.pharmacy_id = f.ph AND s.drug_id = f.drug_id)",
-)
-LOAD_COVERAGE_SQL = _load_sql(
-    COVERAGE,
-    "WHEN drug_ok IS NOT TRUE THEN 'unknown_drug' WHEN amount IS NULL THEN 'missing_value' "
-    "WHEN insurer_ok IS NOT TRUE THEN 'unknown_parent'",
-    extra=", t.drug_id IN (SELECT drug_id FROM drug) AS drug_ok, "
-    "t.insurer_id IN (SELECT insurer_id FROM insurer) AS insurer_ok",
-    codes={"unknown_drug": -20000},
-)
+  WHEN quantity IS NULL THEN 'missing_value'""",
+        """(SELECT f.*, s.n, s.q FROM
+  (SELECT t.*, (SELECT MAX(p.pharmacy_id) FROM {purchase} p WHERE p.purchase_id = t.purchase_id) AS ph,
+          t.drug_id IN (SELECT drug_id FROM {drug}) AS drug_ok FROM {self} t) f
+  LEFT JOIN (SELECT pharmacy_id, drug_id, COUNT(*) AS n, MAX(quantity) AS q FROM {stock} GROUP BY 1, 2) s
+  ON s.pharmacy_id = f.ph AND s.drug_id = f.drug_id)""",
+        codes={"not_stocked": -20002, "insufficient_stock": -20001},
+    ),
+    "coverage": _LoadStatement(
+        COVERAGE,
+        "WHEN drug_ok IS NOT TRUE THEN 'unknown_drug' WHEN amount IS NULL THEN 'missing_value' "
+        "WHEN insurer_ok IS NOT TRUE THEN 'unknown_parent'",
+        "(SELECT t.*, t.drug_id IN (SELECT drug_id FROM {drug}) AS drug_ok, "
+        "t.insurer_id IN (SELECT insurer_id FROM {insurer}) AS insurer_ok FROM {self} t)",
+        codes={"unknown_drug": -20000},
+    ),
+}
+
+LOAD_DRUGS_SQL = _STATEMENTS["drug"].report_sql()
+LOAD_INSURERS_SQL = _STATEMENTS["insurer"].report_sql()
+LOAD_PHARMACIES_SQL = _STATEMENTS["pharmacy"].report_sql()
+LOAD_PURCHASES_SQL = _STATEMENTS["purchase"].report_sql()
+LOAD_PRESCRIPTIONS_SQL = _STATEMENTS["prescription"].report_sql()
+LOAD_STOCK_SQL = _STATEMENTS["stock"].report_sql()
+LOAD_PURCHASE_ITEMS_SQL = _STATEMENTS["purchase_item"].report_sql()
+LOAD_COVERAGE_SQL = _STATEMENTS["coverage"].report_sql()
+
+
+def _full_reload_sql() -> str:
+    """Each load reads the raw table and only the accepted rows of its parents."""
+    order = ("drug", "insurer", "pharmacy", "purchase", "prescription", "stock", "coverage", "purchase_item")
+    names = {t: f"accepted_{t}" for t in order}
+    ctes = []
+    for t in order:
+        statement = _STATEMENTS[t]
+        own = dict(names, **{t: t})
+        cols = ", ".join(statement.spec.columns)
+        ctes.append(f"judged_{t} AS ({statement.judged(own)})")
+        ctes.append(f"accepted_{t} AS (SELECT {cols} FROM judged_{t} WHERE outcome = 'accepted')")
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, outcome, COUNT(*) AS rows FROM judged_{t} GROUP BY outcome" for t in order
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + counts
+
+
+FULL_RELOAD_SQL = _full_reload_sql()

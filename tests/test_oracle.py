@@ -61,6 +61,7 @@ ORACLE = {
     "load_stock": loads.LOAD_STOCK_SQL,
     "load_purchase_items": loads.LOAD_PURCHASE_ITEMS_SQL,
     "load_coverage": loads.LOAD_COVERAGE_SQL,
+    "full_reload": loads.FULL_RELOAD_SQL,
     "resolve_purchase_keys": lookup.RESOLVE_PURCHASE_KEYS_SQL,
     "stream_line_intake": lookup.JUDGE_INTAKE_SQL,
     "reset_tables": maintenance.RESET_TABLES_SQL,
