@@ -68,6 +68,8 @@ def import_coverage(store, feed: DataFrame, coverage: DataFrame, drug: DataFrame
     return store.read("coverage")
 
 
+# New pairs get keys above the stored maximum in (insurer_id, drug_id) order, as
+# `assign_ids` gives them; only their uniqueness and range are promised.
 IMPORT_COVERAGE_SQL = """
 WITH f AS (SELECT DISTINCT * FROM coverage_feed),
   v AS (SELECT f.* FROM f
@@ -77,6 +79,8 @@ WITH f AS (SELECT DISTINCT * FROM coverage_feed),
 SELECT c.coverage_id, c.insurer_id, c.drug_id, COALESCE(w.amount, c.amount) AS amount
 FROM coverage c LEFT JOIN w ON w.insurer_id = c.insurer_id AND w.drug_id = c.drug_id
 UNION ALL
-SELECT NULL AS coverage_id, w.insurer_id, w.drug_id, w.amount
+SELECT (SELECT COALESCE(MAX(coverage_id), 0) FROM coverage)
+         + row_number() OVER (ORDER BY w.insurer_id, w.drug_id) AS coverage_id,
+       w.insurer_id, w.drug_id, w.amount
 FROM w WHERE NOT EXISTS (SELECT 1 FROM coverage c WHERE c.insurer_id = w.insurer_id AND c.drug_id = w.drug_id)
 """

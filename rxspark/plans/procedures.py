@@ -174,3 +174,32 @@ FROM h
 UNION ALL
 SELECT * FROM l
 """
+
+
+# The mean is computed in exact integer arithmetic: cents summed, then scaled to
+# 20 decimal places with rounding half away from zero, as the decimal division does.
+CITY_AVG_PRICE_SQL = """
+WITH pairs AS (SELECT DISTINCT ph.city, s.drug_id, d.price
+               FROM stock s JOIN pharmacy ph ON ph.pharmacy_id = s.pharmacy_id
+               JOIN drug d ON d.drug_id = s.drug_id),
+  agg AS (SELECT city, COUNT(*) AS n, COUNT(price) AS priced, SUM(CAST(price * 100 AS HUGEINT)) AS cents
+          FROM pairs GROUP BY 1),
+  cities AS (SELECT city FROM pharmacy UNION SELECT '{extra_city}'),
+  m AS (SELECT c.city, COALESCE(a.n, 0) AS n, CASE WHEN a.priced = a.n THEN a.cents END AS cents
+        FROM cities c LEFT JOIN agg a ON a.city = c.city),
+  q AS (SELECT *, CASE WHEN cents IS NOT NULL AND n > 0 THEN
+          (abs(cents) * CAST('1000000000000000000' AS HUGEINT) * 2 + n) // (2 * n) END AS scaled,
+          cents < 0 AS negative
+        FROM m),
+  t AS (SELECT *, CASE WHEN scaled IS NOT NULL THEN
+          CASE WHEN negative AND scaled > 0 THEN '-' ELSE '' END
+          || CAST(scaled // CAST('100000000000000000000' AS HUGEINT) AS VARCHAR)
+          || CASE WHEN scaled % CAST('100000000000000000000' AS HUGEINT) = 0 THEN ''
+                  ELSE '.' || rtrim(lpad(CAST(scaled % CAST('100000000000000000000' AS HUGEINT) AS VARCHAR),
+                                         20, '0'), '0') END END AS mean_text
+        FROM q)
+SELECT city, CAST(n AS BIGINT) AS drug_count, CAST(CAST(mean_text AS DECIMAL(38,20)) AS DOUBLE) AS avg_price,
+  CASE WHEN n = 0 THEN 'Neexistují žádné léky ve městě ' || city || '.'
+       ELSE 'Průměrná cena za lék: ' || COALESCE(mean_text, '') END AS message
+FROM t
+"""

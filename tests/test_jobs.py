@@ -96,7 +96,7 @@ def test_import_coverage_upserts_and_is_idempotent(spark, request, folder):
     first = coverage_import.import_coverage(store, t.coverage_feed, t.coverage, t.drug, t.insurer)
     rows, added = _coverage_rows(first, original_max)
     assert len(added) == len(set(added))
-    assert_same_rows(rows, sql_rows(data_dir, coverage_import.IMPORT_COVERAGE_SQL))
+    assert_same_rows(rows_of(first), sql_rows(data_dir, coverage_import.IMPORT_COVERAGE_SQL))
     again = coverage_import.import_coverage(store, t.coverage_feed, store.read("coverage"), t.drug, t.insurer)
     assert_same_rows(rows_of(again), rows_of(first))
 
@@ -156,7 +156,9 @@ def test_stream_coverage_import_matches_batch(spark, sf001, tmp_path):
                                               max_files_per_trigger=1)
     rows, added = _coverage_rows(streamed, original_max)
     assert len(added) == len(set(added))
-    assert_same_rows(rows, sql_rows(sf001, coverage_import.IMPORT_COVERAGE_SQL))
+    expected = [((None if r[0] > original_max else r[0]),) + r[1:]
+                for r in sql_rows(sf001, coverage_import.IMPORT_COVERAGE_SQL)]
+    assert_same_rows(rows, sorted(expected, key=repr))
 
 
 def test_stream_daily_revenue_and_dedupe_restart(spark, sf001, tmp_path):

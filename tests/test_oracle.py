@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, rows_of, sql_rows
 from rxspark import jobs
-from rxspark.operators import checks, guards, loads, lookup
+from rxspark.operators import checks, coverage_import, guards, loads, lookup
 from rxspark.operators import updates
 from rxspark.plans import analytics, billing, procedures, reports
 from rxspark.sources import maintenance
@@ -39,6 +39,7 @@ ORACLE = {
     "resolve_drug_names": lookup.RESOLVE_DRUG_NAMES_SQL,
     "purchase_details": procedures.PURCHASE_DETAILS_SQL,
     "purchase_receipts": procedures.PURCHASE_RECEIPTS_SQL,
+    "city_avg_price": procedures.CITY_AVG_PRICE_SQL.format(extra_city=jobs.EXTRA_CITY),
     "dispensing_log": billing.DISPENSING_LOG_SQL,
     "insurer_statements": billing.INSURER_STATEMENTS_SQL,
     "insurer_claim_totals": billing.INSURER_CLAIM_TOTALS_SQL,
@@ -63,6 +64,9 @@ ORACLE = {
     "load_coverage": loads.LOAD_COVERAGE_SQL,
     "full_reload": loads.FULL_RELOAD_SQL,
     "resolve_purchase_keys": lookup.RESOLVE_PURCHASE_KEYS_SQL,
+    "load_lines_by_name": lookup.LOAD_LINES_BY_NAME_SQL,
+    "assign_ids": lookup.ASSIGN_IDS_SQL,
+    "import_coverage": coverage_import.IMPORT_COVERAGE_SQL,
     "stream_line_intake": lookup.JUDGE_INTAKE_SQL,
     "reset_tables": maintenance.RESET_TABLES_SQL,
     "append_rows": maintenance.APPEND_ROWS_SQL,
