@@ -79,6 +79,8 @@ ORACLE = {
     "guarded_item_update": updates.GUARDED_ITEM_UPDATE_SQL.format(drug_name=jobs.DRUG_NAME),
     "stream_purchase_dedupe": runners.PURCHASE_DEDUPE_SQL,
     "stream_daily_revenue": runners.DAILY_REVENUE_SQL,
+    "stream_windowed_sales": runners.WINDOWED_SALES_SQL,
+    "stream_coverage_import": coverage_import.IMPORT_COVERAGE_SQL,
     "data_quality_summary": checks.DATA_QUALITY_SUMMARY_SQL,
     "stream_item_guard": guards.STOCK_GUARD_SQL,
 }
