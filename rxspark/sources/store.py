@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
+_BATCH = re.compile(r"^b(\d{10})-[0-9a-f]{8}$")
 
 
 class _FileSystem:
@@ -211,6 +212,28 @@ class Store:
             reader = reader.schema(schema)
         return reader.load(path)
 
+    def committed_batches(self, name: str) -> dict[int, str]:
+        """Committed micro-batch folders of a change log, by batch id."""
+        found: dict[int, str] = {}
+        for child in sorted(self._fs.children(self.table_dir(name))):
+            m = _BATCH.match(child)
+            if m and self._fs.exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
+                found.setdefault(int(m.group(1)), f"{self.table_dir(name)}/{child}")
+        return found
+
+    def write_batch(self, name: str, batch_id: int, df: DataFrame) -> str:
+        """Add the rows of one micro-batch to the change log `name`, in a new folder."""
+        path = f"{self.table_dir(name)}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
+        """All committed micro-batches of a change log (one folder per batch id)."""
+        paths = list(self.committed_batches(name).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def path(self, name: str) -> str:
         """A folder under the root for data that Spark manages itself (stream sinks, checkpoints)."""
         return f"{self.root}/{name}"
