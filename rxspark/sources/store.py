@@ -228,12 +228,37 @@ class Store:
         return path
 
     def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
-        """All committed micro-batches of a change log (one folder per batch id)."""
-        paths = list(self.committed_batches(name).values())
+        """The committed micro-batches of a change log not yet folded into its compacted base.
+
+        After `compact_batches`, the base (a version of `<name>_base` that holds the
+        log up to some batch) is read first, then only the batches after it.
+        """
+        base = self.committed(f"{name}_base")
+        through = -1
+        paths = []
+        if base:
+            newest = max(base)
+            through = newest - 1
+            paths.append(base[newest])
+        paths += [p for b, p in sorted(self.committed_batches(name).items()) if b > through]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact_batches(self, name: str, schema: StructType | str, latest) -> None:
+        """Fold the change log into a base table: `latest(rows)` keeps the current rows.
+
+        The base is written as version (last batch id + 1) of `<name>_base`, so
+        readers skip every batch it covers. Nothing is deleted.
+        """
+        batches = self.committed_batches(name)
+        if not batches:
+            return
+        last = max(batches)
+        if last + 1 in self.committed(f"{name}_base"):
+            return
+        self.write(f"{name}_base", latest(self.read_batches(name, schema)), version=last + 1)
+
     def path(self, name: str) -> str:
         """A folder under the root for data that Spark manages itself (stream sinks, checkpoints)."""
         return f"{self.root}/{name}"

@@ -172,6 +172,10 @@ def test_stream_daily_revenue_and_dedupe_restart(spark, sf001, tmp_path):
     _release(rest, src)
     revenue = runners.stream_daily_revenue(store, str(src), max_files_per_trigger=1)
     assert_same_rows(rows_of(revenue), sql_rows(sf001, runners.DAILY_REVENUE_SQL))
+    keys = ["pharmacy_id", "day"]
+    runners.compact_change_log(store, "daily_revenue", runners.DAILY_REVENUE_SCHEMA, keys)
+    compacted = runners.change_log_rows(store, "daily_revenue", runners.DAILY_REVENUE_SCHEMA, keys)
+    assert_same_rows(rows_of(compacted), sql_rows(sf001, runners.DAILY_REVENUE_SQL))
     once = runners.stream_purchase_dedupe(store, str(src), max_files_per_trigger=1)
     assert_same_rows(rows_of(once), sql_rows(sf001, runners.PURCHASE_DEDUPE_SQL))
 
