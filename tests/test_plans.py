@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -19,6 +20,7 @@ READ_ONLY_JOBS = [
     "dispensing_log", "insurer_claim_totals", "unbillable_prescriptions", "stock_availability",
     "rx_only_audit", "monthly_pharmacy_revenue", "top_drugs_by_city", "uncovered_rx_drugs",
     "purchase_total_reconciliation", "approx_distinct_patients", "approx_total_quantiles", "approx_hot_drugs",
+    "purchase_receipts", "patient_copayments", "uncovered_prescription_lines", "assign_ids",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -31,11 +33,42 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def _top_level_lists(arguments: str) -> int:
+    depth, lists = 0, 0
+    for ch in arguments:
+        if ch in "([":
+            if depth == 0 and ch == "[":
+                lists += 1
+            depth += 1
+        elif ch in ")]":
+            depth -= 1
+    return lists
+
+
+def windows_without_partitions(text: str) -> list[str]:
+    """Window nodes of a formatted plan without a partition list: one task for all rows.
+
+    A partitioned window lists its functions, partition keys and ordering; an
+    unpartitioned one lists only its functions and ordering.
+    """
+    blocks = re.findall(r"\(\d+\) Window\n.*?Arguments: (.*?)\n", text, flags=re.S)
+    return [b for b in blocks if _top_level_lists(b) < 3]
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_plan_has_no_python_udf_or_product(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     for marker in FORBIDDEN:
         assert marker not in text, f"{name} plans {marker}"
+    assert not windows_without_partitions(text), f"{name} plans a window over all rows"
+
+
+def test_unpartitioned_window_is_detected(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = jobs.stock_by_drug(spark, sf0001).withColumn("n", F.row_number().over(Window.orderBy("drug_name")))
+    assert windows_without_partitions(plan_text(df))
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
