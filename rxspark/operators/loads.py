@@ -74,10 +74,12 @@ def with_parent_flag(rows: DataFrame, parent: DataFrame, column: str, parent_col
 
 
 def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[Rule],
-                   report_columns: tuple[str, ...] | None = None) -> LoadResult:
+                   report_columns: tuple[str, ...] | None = None, strict: bool = False) -> LoadResult:
     """Judge `rows` by `rules` and the key rules; write accepted and rejected rows.
 
     `rows` holds the table's columns plus any helper columns the rules refer to.
+    With `strict`, a batch with any failing row writes nothing: the report then
+    comes from the judged batch itself and `accepted` is empty.
     """
     columns = spec.columns
     outcome, code = first_failing(rules)
@@ -98,6 +100,11 @@ def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[R
             *columns, "error_code", F.coalesce("_rule", "_judged", F.lit("duplicate_row")).alias("outcome")
         )
     )
+    keep = list(report_columns or (spec.key,))
+    if strict and not outcomes.where(F.col("outcome") != "accepted").isEmpty():
+        rejected = outcomes.where(F.col("outcome") != "accepted").select(*columns, "outcome", "error_code")
+        return LoadResult(spec.name, outcomes.select(*keep, "outcome", "error_code"),
+                          outcomes.where(F.lit(False)).select(*columns), rejected)
     store.write(spec.name, outcomes.where(F.col("outcome") == "accepted").select(*columns))
     store.write(
         f"{spec.name}_rejected",
@@ -105,7 +112,6 @@ def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[R
     )
     accepted = store.read(spec.name)
     rejected = store.read(f"{spec.name}_rejected")
-    keep = list(report_columns or (spec.key,))
     report = accepted.select(
         *keep, F.lit("accepted").alias("outcome"), F.lit(None).cast("int").alias("error_code")
     ).unionByName(rejected.select(*keep, "outcome", "error_code"))
@@ -121,41 +127,41 @@ def _text_too_long(spec: TableSpec) -> Column:
     return _any([too_long(c, n) for c, n in spec.text_limits.items()])
 
 
-def load_drugs(store: Store, drug: DataFrame) -> LoadResult:
+def load_drugs(store: Store, drug: DataFrame, strict: bool = False) -> LoadResult:
     rules: list[Rule] = [
         ("too_long", _text_too_long(DRUG), None),
         ("missing_value", _missing_any(DRUG), None),
         ("bad_flag", ~F.col("rx_only").isin(0, 1), None),
     ]
-    return validated_load(store, DRUG, drug, rules)
+    return validated_load(store, DRUG, drug, rules, strict=strict)
 
 
-def load_insurers(store: Store, insurer: DataFrame) -> LoadResult:
+def load_insurers(store: Store, insurer: DataFrame, strict: bool = False) -> LoadResult:
     rules: list[Rule] = [
         ("too_long", _text_too_long(INSURER), None),
         ("missing_value", _missing_any(INSURER), None),
     ]
-    return validated_load(store, INSURER, insurer, rules)
+    return validated_load(store, INSURER, insurer, rules, strict=strict)
 
 
-def load_pharmacies(store: Store, pharmacy: DataFrame) -> LoadResult:
+def load_pharmacies(store: Store, pharmacy: DataFrame, strict: bool = False) -> LoadResult:
     rules: list[Rule] = [
         ("too_long", _text_too_long(PHARMACY) | too_many_digits("postal_code", 10), None),
         ("missing_value", _missing_any(PHARMACY), None),
     ]
-    return validated_load(store, PHARMACY, pharmacy, rules)
+    return validated_load(store, PHARMACY, pharmacy, rules, strict=strict)
 
 
-def load_purchases(store: Store, purchase: DataFrame, pharmacy: DataFrame) -> LoadResult:
+def load_purchases(store: Store, purchase: DataFrame, pharmacy: DataFrame, strict: bool = False) -> LoadResult:
     rows = with_parent_flag(purchase, pharmacy, "pharmacy_id", "pharmacy_id", "_pharmacy_ok")
     rules: list[Rule] = [
         ("missing_value", _missing_any(PURCHASE, ("purchased_at", "total", "pharmacy_id")), None),
         ("unknown_parent", F.col("_pharmacy_ok").isNull(), None),
     ]
-    return validated_load(store, PURCHASE, rows, rules)
+    return validated_load(store, PURCHASE, rows, rules, strict=strict)
 
 
-def load_prescriptions(store: Store, prescription: DataFrame, purchase: DataFrame) -> LoadResult:
+def load_prescriptions(store: Store, prescription: DataFrame, purchase: DataFrame, strict: bool = False) -> LoadResult:
     rows = with_parent_flag(prescription, purchase, "purchase_id", "purchase_id", "_purchase_ok")
     bn = F.col("birth_number")
     rules: list[Rule] = [
@@ -164,10 +170,10 @@ def load_prescriptions(store: Store, prescription: DataFrame, purchase: DataFram
         ("bad_pattern", ~birth_number_ok(bn), None),
         ("unknown_parent", F.col("_purchase_ok").isNull(), None),
     ]
-    return validated_load(store, PRESCRIPTION, rows, rules, ("purchase_id", "birth_number"))
+    return validated_load(store, PRESCRIPTION, rows, rules, ("purchase_id", "birth_number"), strict=strict)
 
 
-def load_stock(store: Store, stock: DataFrame, pharmacy: DataFrame, drug: DataFrame) -> LoadResult:
+def load_stock(store: Store, stock: DataFrame, pharmacy: DataFrame, drug: DataFrame, strict: bool = False) -> LoadResult:
     rows = with_parent_flag(stock, pharmacy, "pharmacy_id", "pharmacy_id", "_pharmacy_ok")
     rows = with_parent_flag(rows, drug, "drug_id", "drug_id", "_drug_ok")
     rules: list[Rule] = [
@@ -175,7 +181,7 @@ def load_stock(store: Store, stock: DataFrame, pharmacy: DataFrame, drug: DataFr
         ("missing_value", _missing_any(STOCK), None),
         ("unknown_parent", F.col("_pharmacy_ok").isNull() | F.col("_drug_ok").isNull(), None),
     ]
-    return validated_load(store, STOCK, rows, rules)
+    return validated_load(store, STOCK, rows, rules, strict=strict)
 
 
 def purchase_item_rules(quantity: Column) -> list[Rule]:
@@ -188,12 +194,12 @@ def purchase_item_rules(quantity: Column) -> list[Rule]:
 
 
 def load_purchase_items(store: Store, purchase_item: DataFrame, purchase: DataFrame,
-                        stock: DataFrame, drug: DataFrame) -> LoadResult:
+                        stock: DataFrame, drug: DataFrame, strict: bool = False) -> LoadResult:
     rows = with_drug_known(with_stock_facts(purchase_item, purchase, stock), drug)
-    return validated_load(store, PURCHASE_ITEM, rows, purchase_item_rules(F.col("quantity")))
+    return validated_load(store, PURCHASE_ITEM, rows, purchase_item_rules(F.col("quantity")), strict=strict)
 
 
-def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: DataFrame) -> LoadResult:
+def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: DataFrame, strict: bool = False) -> LoadResult:
     rows = with_drug_known(coverage, drug)
     rows = with_parent_flag(rows, insurer, "insurer_id", "insurer_id", "_insurer_ok")
     rules: list[Rule] = [
@@ -201,7 +207,7 @@ def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: D
         ("missing_value", F.col("amount").isNull(), None),
         ("unknown_parent", F.col("_insurer_ok").isNull(), None),
     ]
-    return validated_load(store, COVERAGE, rows, rules)
+    return validated_load(store, COVERAGE, rows, rules, strict=strict)
 
 
 def full_reload(store: Store, raw) -> DataFrame:

@@ -129,7 +129,8 @@ class Store:
     Version folders are named `v<NNNNNN>-<random>`: every write goes to a folder
     that did not exist before, so a retried write never meets the leftovers of
     a failed one, and nothing is ever overwritten or deleted. A version counts
-    once its `_SUCCESS` marker exists.
+    once its `_SUCCESS` marker exists. One job writes a given table at a time;
+    different tables may be written concurrently.
     """
 
     def __init__(self, spark: SparkSession, root: str):

@@ -206,3 +206,16 @@ def test_guarded_update_fires_only_on_watched_columns(spark, seed):
                                      F.col("item_id") == 1, {"drug_id": F.lit(5)}).collect()
     assert [(r["outcome"], r["applied"]) for r in other_drug] == [("ok", True)]
     assert store.read("purchase_item").where("item_id = 1").first()["drug_id"] == 5
+
+
+def test_strict_load_writes_nothing_when_a_row_fails(spark, seed):
+    from rxspark.operators.loads import load_drugs
+    from rxspark.sources.store import Store
+
+    store = Store.for_run(spark, "test_strict_load")
+    bad = seed["drug"].unionByName(frame(spark, DRUG, [(9, "", Decimal("1.00"), 0)]))
+    result = load_drugs(store, bad, strict=True)
+    assert not store.exists("drug") and not store.exists("drug_rejected")
+    assert {r["drug_id"]: r["outcome"] for r in result.report.collect()}[9] == "missing_value"
+    assert result.accepted.count() == 0
+    assert load_drugs(store, seed["drug"], strict=True).accepted.count() == 5
