@@ -165,12 +165,13 @@ def approx_distinct_patients(membership: DataFrame, lg_config_k: int = 16) -> Da
     )
 
 
-def approx_total_quantiles(purchase: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_total_quantiles(purchase: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of purchase totals per pharmacy.
 
     Each estimate is an actual total whose rank is within n / `accuracy` of the
-    exact rank; the sketch per pharmacy is bounded, so a pharmacy with a third
-    of all purchases does not hold them all in one task's memory.
+    exact rank (0.1% at the default, ten times inside a 1% tolerance). The
+    sketch per pharmacy has a bounded size and merges across partitions, so a
+    pharmacy with a third of all purchases never has them in one task's memory.
     """
     rows = purchase.where(F.col("total").isNotNull() & F.col("pharmacy_id").isNotNull()).distinct()
     q = F.percentile_approx("total", [0.5, 0.9], accuracy)
