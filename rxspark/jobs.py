@@ -88,67 +88,82 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (null, or '' for text) in the required columns of the eight tables."""
     return checks.check_required(_t(spark, data_dir))
 
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text over its byte limit and integers with more digits than their column allows."""
     return checks.check_bounds(_t(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by several rows, and null keys, per table."""
     return checks.check_primary_key(_t(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose non-null reference matches no parent key, on the eight references."""
     return checks.check_foreign_keys(_t(spark, data_dir))
 
 
 def check_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriptions without their purchase, and purchases with several prescriptions."""
     t = _t(spark, data_dir)
     return checks.check_subtype(t.prescription, t.purchase)
 
 
 def check_birth_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriptions whose birth number does not have the required shape."""
     return checks.check_birth_number(_t(spark, data_dir).prescription)
 
 
 def check_rx_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs whose prescription flag is set but neither 0 nor 1."""
     return checks.check_rx_flag(_t(spark, data_dir).drug)
 
 
 def check_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pharmacies whose exact name another pharmacy row shares (an opt-in rule)."""
     return checks.check_unique_names(_t(spark, data_dir).pharmacy)
 
 
 def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug, pharmacy and insurer names held by several rows, which make lookups by name ambiguous."""
     t = _t(spark, data_dir)
     return checks.namesake_report(t.drug, t.pharmacy, t.insurer)
 
 
 def coverage_pair_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(insurer, drug) pairs listed in several coverage rows, with their distinct amounts."""
     return checks.coverage_pair_conflicts(_t(spark, data_dir).coverage)
 
 
 def membership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients listed with more than one insurer."""
     return checks.membership_conflicts(_t(spark, data_dir).membership)
 
 
 def stock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale line judged against the selling pharmacy's stock of the drug."""
     t = _t(spark, data_dir)
     return guards.stock_guard(t.purchase_item, t.purchase, t.stock)
 
 
 def coverage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coverage row, rejected when its drug is null or unknown."""
     t = _t(spark, data_dir)
     return guards.coverage_guard(t.coverage, t.drug)
 
 
 def stock_shortfall_by_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per selling pharmacy, sale lines per stock guard status."""
     t = _t(spark, data_dir)
     return guards.stock_shortfall_by_pharmacy(guards.judge_lines(t.purchase_item, t.purchase, t.stock))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per table and rule across every check and guard."""
     t = _t(spark, data_dir)
     return checks.data_quality_summary(
         t,
@@ -161,46 +176,54 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the drug catalog into a fresh store; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     return drug_load(Store.for_run(spark, "load_drugs"), t.drug).report.select("drug_id", "outcome")
 
 
 def load_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of insurers into a fresh store; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     return insurer_load(Store.for_run(spark, "load_insurers"), t.insurer).report.select("insurer_id", "outcome")
 
 
 def load_pharmacies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of pharmacies into a fresh store; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = pharmacy_load(Store.for_run(spark, "load_pharmacies"), t.pharmacy)
     return result.report.select("pharmacy_id", "outcome")
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of purchases, checked against pharmacies; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = purchase_load(Store.for_run(spark, "load_purchases"), t.purchase, t.pharmacy)
     return result.report.select("purchase_id", "outcome")
 
 
 def load_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of prescriptions, checked against purchases; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = prescription_load(Store.for_run(spark, "load_prescriptions"), t.prescription, t.purchase)
     return result.report.select("purchase_id", "birth_number", "outcome")
 
 
 def load_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of stock rows, checked against pharmacies and drugs; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = stock_load(Store.for_run(spark, "load_stock"), t.stock, t.pharmacy, t.drug)
     return result.report.select("stock_id", "outcome")
 
 
 def load_purchase_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded load of sale lines against stock, with the row rules; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = item_load(Store.for_run(spark, "load_purchase_items"), t.purchase_item, t.purchase, t.stock, t.drug)
     return result.report.select("item_id", "outcome", "error_code")
 
 
 def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded load of insurer contributions, rejecting unknown drugs; one outcome per input row."""
     t = _t(spark, data_dir, strict=True)
     result = coverage_load(Store.for_run(spark, "load_coverage"), t.coverage, t.drug, t.insurer)
     return result.report.select("coverage_id", "outcome", "error_code")
@@ -212,6 +235,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name-keyed sale lines resolved, guarded and keyed, appended to a stored copy of the lines."""
     t = _t(spark, data_dir, strict=True)
     store = Store.for_run(spark, "load_lines_by_name")
     store.write("purchase_item", t.purchase_item)
@@ -220,11 +244,13 @@ def load_lines_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct incoming drug name with its number of matches and its code when unique."""
     t = _t(spark, data_dir)
     return lookup.resolve_drug_names(t.line_intake, t.drug)
 
 
 def resolve_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming line's parsed date and total and the purchase they name."""
     t = _t(spark, data_dir)
     return lookup.resolve_purchase_keys(t.line_intake, t.purchase)
 
@@ -237,6 +263,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contribution feed upserted into coverage in a fresh store; returns the new coverage."""
     t = _t(spark, data_dir, strict=True)
     store = Store.for_run(spark, "import_coverage")
     return upsert_feed(store, t.coverage_feed, t.coverage, t.drug, t.insurer)
@@ -246,6 +273,7 @@ def import_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_snapshot_create(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+    """A stored snapshot of the pharmacies of one city, as read back."""
     store = Store.for_run(spark, "city_snapshot_create")
     pharmacy = _t(spark, data_dir).pharmacy
     return Snapshot(store, "city_pharmacies", lambda: city_pharmacies(pharmacy, city)).create()
@@ -253,12 +281,14 @@ def city_snapshot_create(spark: SparkSession, data_dir: str, city: str = CITY) -
 
 def rename_pharmacy(spark: SparkSession, data_dir: str, old: str = RENAME_OLD,
                     new: str = RENAME_NEW) -> DataFrame:
+    """The pharmacy table with one name changed, written as a new version."""
     store = Store.for_run(spark, "rename_pharmacy")
     store.write("pharmacy", _t(spark, data_dir).pharmacy)
     return rename(store, store.read("pharmacy"), old, new)
 
 
 def rename_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pharmacy names after an ordered list of renames, written as a new version."""
     store = Store.for_run(spark, "rename_sequence")
     store.write("pharmacy", _t(spark, data_dir).pharmacy)
     return renames(store, store.read("pharmacy"), RENAMES).select("pharmacy_id", "pharmacy_name")
@@ -295,62 +325,74 @@ def guarded_item_update(spark: SparkSession, data_dir: str, drug_name: str = DRU
 
 
 def pharmacies_stocking(spark: SparkSession, data_dir: str, drug_name: str = DRUG_NAME) -> DataFrame:
+    """Pharmacies that stock the drug of an exact name, one row per stock row."""
     t = _t(spark, data_dir)
     return reports.pharmacies_stocking(t.drug, t.stock, t.pharmacy, drug_name)
 
 
 def drugs_covered_by(spark: SparkSession, data_dir: str, insurer_name: str = INSURER_NAME) -> DataFrame:
+    """Drugs an insurer of an exact name contributes to, one row per coverage row."""
     t = _t(spark, data_dir)
     return reports.drugs_covered_by(t.insurer, t.coverage, t.drug, insurer_name)
 
 
 def drugs_stocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the drugs with at least one stock row."""
     t = _t(spark, data_dir)
     return reports.drugs_stocked(t.drug, t.stock)
 
 
 def purchases_containing(spark: SparkSession, data_dir: str, drug_name: str = DRUG_NAME) -> DataFrame:
+    """Date and total of each purchase with a line of a drug of an exact name."""
     t = _t(spark, data_dir)
     return reports.purchases_containing(t.purchase, t.purchase_item, t.drug, drug_name)
 
 
 def stock_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock row with its drug and pharmacy names."""
     t = _t(spark, data_dir)
     return reports.stock_listing(t.stock, t.drug, t.pharmacy)
 
 
 def stock_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total stock per exact drug name."""
     t = _t(spark, data_dir)
     return reports.stock_by_drug(t.stock, t.drug)
 
 
 def insurer_avg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed contribution per exact insurer name."""
     t = _t(spark, data_dir)
     return reports.insurer_avg_coverage(t.coverage, t.insurer)
 
 
 def drug_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug with its label, sale-line count and total coverage, once per stock row."""
     t = _t(spark, data_dir)
     return reports.drug_overview(t.drug, t.purchase_item, t.stock, t.coverage)
 
 
 def pharmacy_revenue(spark: SparkSession, data_dir: str,
                      threshold: Decimal = REVENUE_THRESHOLD) -> DataFrame:
+    """Revenue per exact pharmacy name above a threshold."""
     t = _t(spark, data_dir)
     return reports.pharmacy_revenue(t.pharmacy, t.purchase, threshold)
 
 
 def purchase_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored total and named lines of every purchase id, or a not-found row."""
     t = _t(spark, data_dir)
     return procedures.purchase_details(t.purchase, t.purchase_item, t.drug)
 
 
 def purchase_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt text of every purchase id: a header and one line per item."""
     t = _t(spark, data_dir)
     return procedures.purchase_receipts(t.purchase, t.purchase_item, t.drug)
 
 
 def city_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price of the distinct (drug, price) pairs stocked per city, with its message."""
     t = _t(spark, data_dir)
     return procedures.city_avg_price(t.pharmacy, t.stock, t.drug, [EXTRA_CITY])
 
@@ -363,6 +405,7 @@ def _claims(t: Tables) -> DataFrame:
 
 
 def dispensing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dispensed sale line, marked as sold on prescription or for cash."""
     t = _t(spark, data_dir)
     return billing.dispensing_log(t.purchase_item, t.purchase, t.pharmacy, t.drug, t.prescription)
 
@@ -375,6 +418,7 @@ def insurer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insurer and month: claimed amount, units and distinct patients."""
     return billing.insurer_claim_totals(_claims(_t(spark, data_dir)))
 
 
@@ -391,16 +435,19 @@ def uncovered_prescription_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def unbillable_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription purchases that cannot be billed, with the first failing reason."""
     t = _t(spark, data_dir)
     return billing.unbillable_prescriptions(t.prescription, t.purchase, t.membership)
 
 
 def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested pharmacy holds the wanted quantity of a drug."""
     t = _t(spark, data_dir)
     return billing.stock_availability(t.stock_request, t.drug, t.stock)
 
 
 def rx_only_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines of prescription-only drugs whose purchase has no prescription."""
     t = _t(spark, data_dir)
     return billing.rx_only_audit(t.purchase_item, t.drug, t.prescription)
 
@@ -409,20 +456,24 @@ def rx_only_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_pharmacy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchases and revenue per pharmacy and month."""
     return analytics.monthly_pharmacy_revenue(_t(spark, data_dir).purchase)
 
 
 def top_drugs_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten drugs with the most units sold per city."""
     t = _t(spark, data_dir)
     return analytics.top_drugs_by_city(t.purchase_item, t.purchase, t.pharmacy)
 
 
 def uncovered_rx_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription-only drugs no insurer contributes to, with their sale-line counts."""
     t = _t(spark, data_dir)
     return analytics.uncovered_rx_drugs(t.drug, t.coverage, t.purchase_item)
 
 
 def purchase_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase's stored total against its lines at catalog prices."""
     t = _t(spark, data_dir)
     return analytics.purchase_total_reconciliation(t.purchase, t.purchase_item, t.drug)
 
@@ -442,14 +493,17 @@ def late_purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per insurer."""
     return analytics.approx_distinct_patients(_t(spark, data_dir).membership)
 
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of purchase totals per pharmacy."""
     return analytics.approx_total_quantiles(_t(spark, data_dir).purchase)
 
 
 def approx_hot_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs with at least one percent of all sale lines, with their shares."""
     return analytics.approx_hot_drugs(_t(spark, data_dir).purchase_item)
 
 
@@ -460,12 +514,14 @@ def approx_hot_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_item_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines guarded as a stream into passing and failing sinks."""
     t = _t(spark, data_dir)
     store = Store.for_run(spark, "stream_item_guard")
     return streams.stream_item_guard(store, table_path(data_dir, "purchase_item"), t.purchase, t.stock)
 
 
 def stream_coverage_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contribution feed applied to coverage as a stream."""
     t = _t(spark, data_dir)
     store = Store.for_run(spark, "stream_coverage_import")
     return streams.stream_coverage_import(store, table_path(data_dir, "coverage_feed"), t.coverage, t.drug,
@@ -473,16 +529,19 @@ def stream_coverage_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running purchases and revenue per pharmacy and sale day, from a stream of purchases."""
     store = Store.for_run(spark, "stream_daily_revenue")
     return streams.stream_daily_revenue(store, table_path(data_dir, "purchase"))
 
 
 def stream_purchase_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase passed on once from a stream with resent copies."""
     store = Store.for_run(spark, "stream_purchase_dedupe")
     return streams.stream_purchase_dedupe(store, table_path(data_dir, "purchase"))
 
 
 def stream_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name-keyed sale lines resolved and guarded as a stream."""
     t = _t(spark, data_dir)
     store = Store.for_run(spark, "stream_line_intake")
     return streams.stream_line_intake(store, table_path(data_dir, "line_intake"), t.purchase, t.drug,
@@ -490,5 +549,6 @@ def stream_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue per pharmacy from a stream of purchases, with a watermark."""
     store = Store.for_run(spark, "stream_windowed_sales")
     return streams.stream_windowed_sales(store, table_path(data_dir, "purchase"))
