@@ -305,3 +305,19 @@ def test_coverage_feed_from_csv(spark, sf001, tmp_path):
     b = coverage_import.import_coverage(Store.for_run(spark, "test_parquet_feed"), t.coverage_feed, t.coverage,
                                         t.drug, t.insurer)
     assert_same_rows(rows_of(a), rows_of(b))
+
+
+def test_numbering_splits_a_hot_group(spark):
+    """One group with most of the rows is numbered across several range partitions."""
+    from pyspark.sql import Window
+
+    hot = spark.range(6000).select(F.lit(1).cast("bigint").alias("g"), F.col("id").alias("k"))
+    rest = spark.range(600).select((F.col("id") % 30 + 2).alias("g"), F.col("id").alias("k"))
+    rows = hot.unionByName(rest)
+    from rxspark.operators import keys
+
+    ranked = keys._ranked(rows, [F.col("g"), F.col("k")], 8)
+    assert ranked.where("g = 1").select("_part").distinct().count() > 1
+    got = number_within_groups(rows, ["g"], ["k"], "n", num_partitions=8)
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k")).cast("int"))
+    assert_same_rows(rows_of(got), rows_of(expected))
