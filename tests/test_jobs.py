@@ -159,6 +159,9 @@ def test_stream_coverage_import_matches_batch(spark, sf001, tmp_path):
     expected = [((None if r[0] > original_max else r[0]),) + r[1:]
                 for r in sql_rows(sf001, coverage_import.IMPORT_COVERAGE_SQL)]
     assert_same_rows(rows, sorted(expected, key=repr))
+    rejected = spark.read.parquet(store.path("coverage_feed_rejected/data"))
+    batch_rejected = coverage_import.judge_feed(t.coverage_feed, t.drug, t.insurer).where("reason IS NOT NULL")
+    assert_same_rows(rows_of(rejected), rows_of(batch_rejected))
 
 
 def test_stream_daily_revenue_and_dedupe_restart(spark, sf001, tmp_path):
