@@ -219,3 +219,11 @@ def test_strict_load_writes_nothing_when_a_row_fails(spark, seed):
     assert {r["drug_id"]: r["outcome"] for r in result.report.collect()}[9] == "missing_value"
     assert result.accepted.count() == 0
     assert load_drugs(store, seed["drug"], strict=True).accepted.count() == 5
+
+
+def test_session_sizing():
+    from rxspark.session import CLUSTER_CONF, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 2**40) == 40960
+    assert shuffle_partitions_for(1) == 1
+    assert CLUSTER_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
