@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.operators import checks, guards, lookup
+from rxspark.operators.coverage_import import coverage_history as feed_history
 from rxspark.operators.coverage_import import import_coverage as upsert_feed
 from rxspark.operators.keys import assign_ids as add_ids
 from rxspark.operators.loads import (
@@ -269,6 +270,12 @@ def import_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_feed(store, t.coverage_feed, t.coverage, t.drug, t.insurer)
 
 
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each (insurer, drug) contribution of the feed held."""
+    t = _t(spark, data_dir)
+    return feed_history(t.coverage_feed, t.drug, t.insurer)
+
+
 # ---- updates and snapshots ----------------------------------------------------------
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.operators.guards import UNKNOWN_DRUG, first_failing, with_drug_known
-from rxspark.operators.keys import assign_ids
+from rxspark.operators.keys import assign_ids, number_within_groups
 from rxspark.operators.loads import with_parent_flag
 from rxspark.schema import COVERAGE
 
@@ -84,3 +84,43 @@ SELECT (SELECT COALESCE(MAX(coverage_id), 0) FROM coverage)
        w.insurer_id, w.drug_id, w.amount
 FROM w WHERE NOT EXISTS (SELECT 1 FROM coverage c WHERE c.insurer_id = w.insurer_id AND c.drug_id = w.drug_id)
 """
+
+
+def coverage_history(feed: DataFrame, drug: DataFrame, insurer: DataFrame) -> DataFrame:
+    """Each usable feed row as a period of its (insurer, drug) amount, in seq order.
+
+    A row's amount holds from its `sent_at` until the `sent_at` of the pair's
+    next row by seq (`valid_to`, null for the current amount). The next row is
+    found by numbering rows within their pair and joining each row to its
+    successor, so a pair updated very often is still spread over many tasks.
+    """
+    usable = judge_feed(feed, drug, insurer).where(F.col("reason").isNull()).select(
+        *PAIR, "seq", "amount", "sent_at"
+    )
+    numbered = number_within_groups(usable, PAIR, ["seq"], "_n")
+    successor = numbered.select(
+        *[F.col(c).alias(f"_next_{c}") for c in PAIR],
+        (F.col("_n") - 1).alias("_prev_n"),
+        F.col("sent_at").alias("valid_to"),
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_next_{c}")) for c in PAIR] + [F.col("_n") == F.col("_prev_n")]
+    return numbered.join(successor, cond, "left").select(
+        *PAIR,
+        "seq",
+        "amount",
+        F.col("sent_at").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+COVERAGE_HISTORY_SQL = """
+WITH f AS (SELECT DISTINCT * FROM coverage_feed),
+  v AS (SELECT f.* FROM f
+        WHERE f.drug_id IN (SELECT drug_id FROM drug) AND f.amount IS NOT NULL
+          AND f.insurer_id IN (SELECT insurer_id FROM insurer))
+SELECT insurer_id, drug_id, seq, amount, sent_at AS valid_from,
+       lead(sent_at) OVER (PARTITION BY insurer_id, drug_id ORDER BY seq) AS valid_to,
+       lead(sent_at) OVER (PARTITION BY insurer_id, drug_id ORDER BY seq) IS NULL AS is_current
+FROM v
+"""

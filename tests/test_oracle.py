@@ -67,6 +67,7 @@ ORACLE = {
     "load_lines_by_name": lookup.LOAD_LINES_BY_NAME_SQL,
     "assign_ids": lookup.ASSIGN_IDS_SQL,
     "import_coverage": coverage_import.IMPORT_COVERAGE_SQL,
+    "coverage_history": coverage_import.COVERAGE_HISTORY_SQL,
     "stream_line_intake": lookup.JUDGE_INTAKE_SQL,
     "reset_tables": maintenance.RESET_TABLES_SQL,
     "append_rows": maintenance.APPEND_ROWS_SQL,

@@ -20,7 +20,7 @@ READ_ONLY_JOBS = [
     "dispensing_log", "insurer_claim_totals", "unbillable_prescriptions", "stock_availability",
     "rx_only_audit", "monthly_pharmacy_revenue", "top_drugs_by_city", "uncovered_rx_drugs",
     "purchase_total_reconciliation", "approx_distinct_patients", "approx_total_quantiles", "approx_hot_drugs",
-    "purchase_receipts", "patient_copayments", "uncovered_prescription_lines", "assign_ids",
+    "purchase_receipts", "patient_copayments", "uncovered_prescription_lines", "assign_ids", "coverage_history",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
