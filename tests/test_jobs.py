@@ -324,3 +324,18 @@ def test_numbering_splits_a_hot_group(spark):
     got = number_within_groups(rows, ["g"], ["k"], "n", num_partitions=8)
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k")).cast("int"))
     assert_same_rows(rows_of(got), rows_of(expected))
+
+
+@pytest.mark.parametrize("name", ["late_purchase_quarantine", "monthly_pharmacy_revenue", "resolve_purchase_keys",
+                                  "stream_windowed_sales"])
+def test_times_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    """Sale and recording times carry no zone, so a session zone with daylight saving changes nothing."""
+    from test_oracle import ORACLE
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, sql_rows(sf001, ORACLE[name]))
