@@ -2,10 +2,14 @@
 
 Parquet folders cannot be updated in place, and overwriting a folder that the
 same plan reads deletes the input first. So every write goes to a new version
-folder `<root>/<table>/v<NNNNNN>`, and a version becomes current only once Spark's
-output committer has written its `_SUCCESS` marker. A failed or interrupted write
-therefore leaves the previous version current: updates are all-or-nothing, and a
-reader never sees a half-written table.
+folder `<root>/<table>/v<NNNNNN>-<random>`, and a version becomes current only once
+Spark's output committer has written its `_SUCCESS` marker. A failed or interrupted
+write therefore leaves the previous version current: updates are all-or-nothing,
+and a reader never sees a half-written table.
+
+A change log is the streaming counterpart: one folder per micro-batch
+(`b<NNNNNNNNNN>-<random>`), each written once and counted once committed, plus an
+optional compacted base that later reads start from.
 
 The root lies in the shared folder the cluster names in `spark.checkpoint.dir`,
 so that every executor sees the same files.
