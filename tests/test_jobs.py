@@ -339,3 +339,12 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(got, sql_rows(sf001, ORACLE[name]))
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from rxspark.__main__ import job_names, main
+
+    assert "stock_by_drug" in job_names() and "full_reload" in job_names()
+    out = str(tmp_path / "stocked")
+    main(["drugs_stocked", sf0001, "--output", out])
+    assert_same_rows(rows_of(spark.read.parquet(out)), rows_of(jobs.drugs_stocked(spark, sf0001)))
