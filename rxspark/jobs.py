@@ -429,6 +429,13 @@ def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.insurer_claim_totals(_claims(_t(spark, data_dir)))
 
 
+def statements_at_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurer statements billed at the contribution in force on each sale date."""
+    t = _t(spark, data_dir)
+    return billing.statements_at_sale_date(t.purchase, t.prescription, t.purchase_item, t.drug, t.coverage,
+                                           t.membership, t.coverage_feed, t.insurer)
+
+
 def patient_copayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurer's and patient's share of each claimable prescription line."""
     return billing.patient_copayments(_claims(_t(spark, data_dir)))

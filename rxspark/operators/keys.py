@@ -113,3 +113,49 @@ def number_within_groups(rows: DataFrame, group_by: Sequence[str], order_by: Seq
         .alias(name),
     )
     return numbered.drop("_part", "_idx")
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+               values: Sequence[str], tie: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Each `left` row with the `values` of the latest `right` row of its keys at or before its time.
+
+    Right rows at the same time are ordered by `tie`, the last one winning; a
+    left row with no earlier right row gets nulls. Both sides are range-
+    partitioned together on (keys, time), so a key with a long history or many
+    left rows is spread over several tasks: each partition carries the latest
+    value forward within itself, and a window over per-partition pieces (at
+    most one per partition and key) supplies the value from earlier partitions.
+    No left row is paired with more than one right row.
+    """
+    value_cols = list(values)
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    events = (
+        right.where(known).select(*keys, F.col(right_time).alias("_t"), *tie, *value_cols)
+        .withColumn("_kind", F.lit(0))
+        .unionByName(left.withColumn("_t", F.col(left_time)).withColumn("_kind", F.lit(1)),
+                     allowMissingColumns=True)
+        .withColumn("_v", F.when(F.col("_kind") == 0, F.struct(*value_cols)))
+        .drop(*value_cols)
+    )
+    ranked = _ranked(events, _cols([*keys, "_t", "_kind", *tie]), num_partitions)
+    local = Window.partitionBy("_part", *keys).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_local", F.last("_v", ignorenulls=True).over(local))
+    pieces = ranked.where(F.col("_kind") == 0).groupBy("_part", *keys).agg(
+        F.max_by("_v", "_idx").alias("_piece")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Every (partition, key) that holds left rows needs a piece row to carry into.
+    anchors = ranked.where((F.col("_kind") == 1) & known).select("_part", *keys).distinct()
+    carried = (
+        anchors.join(pieces, [*keys, "_part"], "full")
+        .withColumn("_carry", F.last("_piece", ignorenulls=True).over(earlier))
+        .select("_part", *keys, "_carry")
+    )
+    rows = ranked.where(F.col("_kind") == 1).alias("_rows")
+    c = carried.alias("_c")
+    cond = reduce(lambda a, b: a & b, [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in keys],
+                  F.col("_rows._part") == F.col("_c._part"))
+    joined = rows.join(c, cond, "left")
+    value = F.coalesce(F.col("_rows._local"), F.col("_c._carry"))
+    out_cols = [F.col(f"_rows.{c_}") for c_ in left.columns]
+    return joined.select(*out_cols, *[value[v].alias(v) for v in value_cols])

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from rxspark.functions import month_of, without_slashes
 from rxspark.operators.guards import with_drug_known
+from rxspark.operators.coverage_import import judge_feed
+from rxspark.operators.keys import as_of_join
 from rxspark.operators.lookup import resolve_keys
 from rxspark.sources.store import Store
 
@@ -102,6 +104,37 @@ def claimable_lines(purchase: DataFrame, prescription: DataFrame, purchase_item:
     )
 
 
+def statements_at_sale_date(purchase: DataFrame, prescription: DataFrame, purchase_item: DataFrame,
+                            drug: DataFrame, coverage: DataFrame, membership: DataFrame, feed: DataFrame,
+                            insurer: DataFrame) -> DataFrame:
+    """Insurer statements billed at the contribution in force when each line was sold.
+
+    The amount in force for a line is that of the pair's latest usable feed row
+    sent at or before the sale (ties by the higher seq), found by an as-of join;
+    a line sold before any feed row of its pair falls back to the listed coverage
+    amount (when it is one distinct amount). Lines with neither are not claimed.
+    Otherwise the rules of `insurer_statements` apply.
+    """
+    prices = drug.where(F.col("price").isNotNull()).select("drug_id", "price").distinct()
+    lines = insured_lines(purchase, prescription, purchase_item, membership).join(prices, "drug_id")
+    history = judge_feed(feed, drug, insurer).where(F.col("reason").isNull()).select(
+        "insurer_id", "drug_id", "sent_at", "seq", F.col("amount").alias("_feed_amount")
+    )
+    dated = as_of_join(lines, history, ["insurer_id", "drug_id"], "purchased_at", "sent_at",
+                       ["_feed_amount"], tie=["seq"])
+    listed = pair_amounts(coverage).withColumnRenamed("amount", "_listed")
+    amount = F.coalesce("_feed_amount", "_listed")
+    return (
+        dated.join(listed, ["insurer_id", "drug_id"], "left")
+        .where(amount.isNotNull())
+        .groupBy("insurer_id", month_of("purchased_at").alias("month"), "drug_id")
+        .agg(
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum(F.col("quantity") * F.least(amount, F.col("price"))).cast("decimal(38,2)").alias("claimed"),
+        )
+    )
+
+
 def patient_copayments(claims: DataFrame) -> DataFrame:
     """Per claimable line: what the insurer pays and what the patient pays at the counter.
 
@@ -175,6 +208,21 @@ SELECT item_id, purchase_id, insurer_id, drug_id, quantity, CAST(claim AS DECIMA
 FROM claim
 """
 
+STATEMENTS_AT_SALE_DATE_SQL = CLAIMABLE_LINES_SQL + """,
+  feed AS (SELECT DISTINCT insurer_id, drug_id, seq, amount, sent_at FROM coverage_feed
+           WHERE drug_id IN (SELECT drug_id FROM drug) AND amount IS NOT NULL
+             AND insurer_id IN (SELECT insurer_id FROM insurer)),
+  priced AS (SELECT i.*, p.price FROM insured i JOIN prices p ON p.drug_id = i.drug_id),
+  dated AS (SELECT priced.*, feed.amount AS feed_amount FROM priced
+            ASOF LEFT JOIN feed ON priced.insurer_id = feed.insurer_id AND priced.drug_id = feed.drug_id
+                               AND priced.purchased_at >= feed.sent_at),
+  billed AS (SELECT d.*, COALESCE(d.feed_amount, CASE WHEN amt.n = 1 THEN amt.amount END) AS used
+             FROM dated d LEFT JOIN amt ON amt.insurer_id = d.insurer_id AND amt.drug_id = d.drug_id)
+SELECT insurer_id, strftime(purchased_at, '%Y-%m') AS month, drug_id, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(quantity * least(used, price)) AS DECIMAL(38,2)) AS claimed
+FROM billed WHERE used IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 UNCOVERED_PRESCRIPTION_LINES_SQL = CLAIMABLE_LINES_SQL + """
 SELECT i.insurer_id, i.drug_id,
        CASE WHEN amt.n IS NULL THEN 'not_covered' ELSE 'conflicting_amounts' END AS reason,

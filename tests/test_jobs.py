@@ -348,3 +348,26 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "stocked")
     main(["drugs_stocked", sf0001, "--output", out])
     assert_same_rows(rows_of(spark.read.parquet(out)), rows_of(jobs.drugs_stocked(spark, sf0001)))
+
+
+def test_as_of_join_against_brute_force(spark):
+    """Latest right row at or before each left row, with one hot key spread over partitions."""
+    import random
+    from datetime import datetime, timedelta
+
+    from rxspark.operators.keys import as_of_join
+
+    rng = random.Random(7)
+    base = datetime(2024, 1, 1)
+    right_rows = [(1 if i < 300 else rng.randint(2, 6), base + timedelta(minutes=rng.randint(0, 5000)), i,
+                   float(i)) for i in range(400)]
+    left_rows = [(i, 1 if i < 2000 else rng.choice([2, 3, 4, 5, 6, 7, None]),
+                  base + timedelta(minutes=rng.randint(0, 5000))) for i in range(2600)]
+    right = spark.createDataFrame(right_rows, "k bigint, t timestamp_ntz, seq bigint, v double")
+    left = spark.createDataFrame(left_rows, "id bigint, k bigint, at timestamp_ntz")
+    got = {r["id"]: r["v"] for r in as_of_join(left, right, ["k"], "at", "t", ["v"], tie=["seq"],
+                                                 num_partitions=8).collect()}
+    assert len(got) == len(left_rows)
+    for i, k, at in left_rows:
+        candidates = [(t, seq, v) for kk, t, seq, v in right_rows if kk == k and k is not None and t <= at]
+        assert got[i] == (max(candidates)[2] if candidates else None)

@@ -44,6 +44,7 @@ ORACLE = {
     "insurer_statements": billing.INSURER_STATEMENTS_SQL,
     "insurer_claim_totals": billing.INSURER_CLAIM_TOTALS_SQL,
     "patient_copayments": billing.PATIENT_COPAYMENTS_SQL,
+    "statements_at_sale_date": billing.STATEMENTS_AT_SALE_DATE_SQL,
     "uncovered_prescription_lines": billing.UNCOVERED_PRESCRIPTION_LINES_SQL,
     "unbillable_prescriptions": billing.UNBILLABLE_PRESCRIPTIONS_SQL,
     "rx_only_audit": billing.RX_ONLY_AUDIT_SQL,

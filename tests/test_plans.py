@@ -21,6 +21,7 @@ READ_ONLY_JOBS = [
     "rx_only_audit", "monthly_pharmacy_revenue", "top_drugs_by_city", "uncovered_rx_drugs",
     "purchase_total_reconciliation", "approx_distinct_patients", "approx_total_quantiles", "approx_hot_drugs",
     "purchase_receipts", "patient_copayments", "uncovered_prescription_lines", "assign_ids", "coverage_history",
+    "statements_at_sale_date",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
