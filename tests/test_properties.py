@@ -105,3 +105,13 @@ def test_drug_load_matches_brute_force(spark, rows):
     got = Counter((r["drug_id"], r["outcome"]) for r in result.report.collect())
     assert got == brute_force_drug_load(rows)
     assert result.accepted.count() + result.rejected.count() == len(rows)
+
+
+@SETTINGS
+@given(st.lists(st.integers(-1000, 1000), unique=True, max_size=40), st.integers(1, 6), st.integers(0, 10**6))
+def test_assign_ids_is_dense_ordered_and_independent_of_partitioning(spark, values, partitions, start):
+    from rxspark.operators.keys import assign_ids
+
+    df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(partitions)
+    got = sorted((r["v"], r["id"]) for r in assign_ids(df, "id", ["v"], start, num_partitions=partitions).collect())
+    assert got == [(v, start + i + 1) for i, v in enumerate(sorted(values))]
