@@ -248,7 +248,7 @@ def _merged(ranges: list[dict]) -> list[tuple[int, int]]:
     return merged[::-1]
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, first_length: int = 10, crowd: int = 1000,
+def remove_repeats(docs: DataFrame, window: int = 20, first_length: int = 10, crowd: int = 100_000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_words`, `n_removed`, `kept_sha256` and the text `kept`.
 
@@ -261,8 +261,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, first_length: int = 10, cr
 
     Sequences start at `first_length` words and double. Those found more than `crowd`
     times, such as a licence line in every document, take a route of joins and
-    minimums that spreads a single sequence over many tasks; the rest are compared
-    in sorted order within a task. Both are exact.
+    minimums that spreads a single sequence over many tasks, at the price of a row per
+    window. The rest are compared in sorted order within a task, where `crowd` records
+    of about 70 bytes are little work. Both are exact.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     packed = _packed(texts)
@@ -273,10 +274,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, first_length: int = 10, cr
         found = _repeated(_next_level(held.select("t.doc_id", "packed", "ats"), window, length, length * 2), crowd)
         length *= 2
     held = packed.alias("t").join(found.alias("f"), F.col("t.doc_id").eqNullSafe(F.col("f.doc_id")))
-    runs = _windows(held.select("t.doc_id", "packed", "ats", "crowded"), window, length)
+    held = held.select("t.doc_id", "packed", "ats", "crowded")
+    runs = _windows(held, window, length)
     sorted_runs = runs.where("not crowded").select("key", "doc_id", "at", "windows").repartition("key").sortWithinPartitions(
         "key", "doc_id", "at")
-    crowded = runs.where("crowded").select("key", "doc_id", "at", "windows")
+    crowded = _windows(held.where(F.size("crowded") > 0), window, length).where("crowded").select(
+        "key", "doc_id", "at", "windows")
     ranges = _later(sorted_runs, window).union(_later_crowded(crowded, window)).groupBy("doc_id").agg(
         F.collect_list(F.struct("from", "to")).alias("ranges"))
     return _without(packed.alias("t").join(ranges.alias("r"), F.col("t.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
