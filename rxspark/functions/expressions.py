@@ -78,7 +78,8 @@ def number_text(c: Column | str) -> Column:
 
     59.80 gives '59.8', 100.00 gives '100' and -0.50 gives '-0.5'; null stays null.
     """
-    text = col(c).cast("string")
+    # A small decimal such as 0E-20 casts to scientific notation unless ANSI mode is on.
+    text = F.when(col(c) == 0, F.lit("0")).otherwise(col(c).cast("string"))
     trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1")
     return F.regexp_replace(trimmed, r"\.\z", "")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.operators.guards import UNKNOWN_DRUG, first_failing, with_drug_known
-from rxspark.operators.keys import assign_ids, number_within_groups
+from rxspark.operators.keys import assign_ids, highest_before, number_within_groups
 from rxspark.operators.loads import with_parent_flag
 from rxspark.schema import COVERAGE
 
@@ -86,18 +86,28 @@ FROM w WHERE NOT EXISTS (SELECT 1 FROM coverage c WHERE c.insurer_id = w.insurer
 """
 
 
-def coverage_history(feed: DataFrame, drug: DataFrame, insurer: DataFrame) -> DataFrame:
-    """Each usable feed row as a period of its (insurer, drug) amount, in seq order.
+def amounts_in_force(feed: DataFrame, drug: DataFrame, insurer: DataFrame) -> DataFrame:
+    """The usable feed rows that changed their pair's amount when they were sent.
 
-    A row's amount holds from its `sent_at` until the `sent_at` of the pair's
-    next row by seq (`valid_to`, null for the current amount). The next row is
-    found by numbering rows within their pair and joining each row to its
-    successor, so a pair updated very often is still spread over many tasks.
+    The highest seq wins, so a row sent after one with a higher seq (or together with it)
+    never comes into force.
     """
     usable = judge_feed(feed, drug, insurer).where(F.col("reason").isNull()).select(
         *PAIR, "seq", "amount", "sent_at"
     )
-    numbered = number_within_groups(usable, PAIR, ["seq"], "_n")
+    return highest_before(usable, PAIR, ["sent_at", F.desc("seq")], "seq", "_top").where(
+        F.col("_top").isNull() | (F.col("seq") > F.col("_top"))).drop("_top")
+
+
+def coverage_history(feed: DataFrame, drug: DataFrame, insurer: DataFrame) -> DataFrame:
+    """The period in which each amount of an (insurer, drug) pair was in force.
+
+    An amount holds from its `sent_at` until that of the pair's next amount in
+    force (`valid_to`, null for the current one, which is what an import stores). The next row is
+    found by numbering rows within their pair and joining each row to its
+    successor, so a pair updated very often is still spread over many tasks.
+    """
+    numbered = number_within_groups(amounts_in_force(feed, drug, insurer), PAIR, ["seq"], "_n")
     successor = numbered.select(
         *[F.col(c).alias(f"_next_{c}") for c in PAIR],
         (F.col("_n") - 1).alias("_prev_n"),
@@ -118,9 +128,12 @@ COVERAGE_HISTORY_SQL = """
 WITH f AS (SELECT DISTINCT * FROM coverage_feed),
   v AS (SELECT f.* FROM f
         WHERE f.drug_id IN (SELECT drug_id FROM drug) AND f.amount IS NOT NULL
-          AND f.insurer_id IN (SELECT insurer_id FROM insurer))
+          AND f.insurer_id IN (SELECT insurer_id FROM insurer)),
+  k AS (SELECT * FROM v WHERE NOT EXISTS (
+          SELECT 1 FROM v o WHERE o.insurer_id = v.insurer_id AND o.drug_id = v.drug_id
+                              AND o.sent_at <= v.sent_at AND o.seq > v.seq))
 SELECT insurer_id, drug_id, seq, amount, sent_at AS valid_from,
        lead(sent_at) OVER (PARTITION BY insurer_id, drug_id ORDER BY seq) AS valid_to,
        lead(sent_at) OVER (PARTITION BY insurer_id, drug_id ORDER BY seq) IS NULL AS is_current
-FROM v
+FROM k
 """

@@ -82,6 +82,22 @@ def assign_ids(rows: DataFrame, key: str, order_by: Sequence[Column | str], star
     )
 
 
+def highest_before(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], value: str,
+                   name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add `name`: the highest `value` among the earlier rows of the group, following `order_by`.
+
+    Null for the first row of a group. Groups are split across range partitions as in
+    `number_within_groups`; `group_by` columns must not be null.
+    """
+    ranked = _ranked(rows, _cols(list(group_by)) + _cols(order_by), num_partitions)
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranked.groupBy("_part", *group_by).agg(F.max(value).alias("_top")).withColumn(
+        "_before", F.max("_top").over(before))
+    inside = Window.partitionBy("_part", *group_by).orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    return ranked.withColumn("_inside", F.max(value).over(inside)).join(pieces, ["_part", *group_by]).select(
+        *rows.columns, F.greatest("_before", "_inside").alias(name))
+
+
 def number_within_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str],
                          name: str, num_partitions: int | None = None) -> DataFrame:
     """Add `name` = 1, 2, ... within each group, following `order_by`.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rxspark.functions import month_of, without_slashes
 from rxspark.operators.guards import with_drug_known
-from rxspark.operators.coverage_import import judge_feed
+from rxspark.operators.coverage_import import amounts_in_force
 from rxspark.operators.keys import as_of_join
 from rxspark.operators.lookup import resolve_keys
 from rxspark.sources.store import Store
@@ -109,15 +109,15 @@ def statements_at_sale_date(purchase: DataFrame, prescription: DataFrame, purcha
                             insurer: DataFrame) -> DataFrame:
     """Insurer statements billed at the contribution in force when each line was sold.
 
-    The amount in force for a line is that of the pair's latest usable feed row
-    sent at or before the sale (ties by the higher seq), found by an as-of join;
+    The amount in force for a line is that of the pair's latest row of `amounts_in_force`
+    sent at or before the sale, found by an as-of join;
     a line sold before any feed row of its pair falls back to the listed coverage
     amount (when it is one distinct amount). Lines with neither are not claimed.
     Otherwise the rules of `insurer_statements` apply.
     """
     prices = drug.where(F.col("price").isNotNull()).select("drug_id", "price").distinct()
     lines = insured_lines(purchase, prescription, purchase_item, membership).join(prices, "drug_id")
-    history = judge_feed(feed, drug, insurer).where(F.col("reason").isNull()).select(
+    history = amounts_in_force(feed, drug, insurer).select(
         "insurer_id", "drug_id", "sent_at", "seq", F.col("amount").alias("_feed_amount")
     )
     dated = as_of_join(lines, history, ["insurer_id", "drug_id"], "purchased_at", "sent_at",
@@ -209,9 +209,12 @@ FROM claim
 """
 
 STATEMENTS_AT_SALE_DATE_SQL = CLAIMABLE_LINES_SQL + """,
-  feed AS (SELECT DISTINCT insurer_id, drug_id, seq, amount, sent_at FROM coverage_feed
-           WHERE drug_id IN (SELECT drug_id FROM drug) AND amount IS NOT NULL
-             AND insurer_id IN (SELECT insurer_id FROM insurer)),
+  usable AS (SELECT DISTINCT insurer_id, drug_id, seq, amount, sent_at FROM coverage_feed
+             WHERE drug_id IN (SELECT drug_id FROM drug) AND amount IS NOT NULL
+               AND insurer_id IN (SELECT insurer_id FROM insurer)),
+  feed AS (SELECT * FROM usable u WHERE NOT EXISTS (
+             SELECT 1 FROM usable o WHERE o.insurer_id = u.insurer_id AND o.drug_id = u.drug_id
+                                      AND o.sent_at <= u.sent_at AND o.seq > u.seq)),
   priced AS (SELECT i.*, p.price FROM insured i JOIN prices p ON p.drug_id = i.drug_id),
   dated AS (SELECT priced.*, feed.amount AS feed_amount FROM priced
             ASOF LEFT JOIN feed ON priced.insurer_id = feed.insurer_id AND priced.drug_id = feed.drug_id

@@ -35,6 +35,11 @@ CLUSTER_CONF: dict[str, str] = {
 }
 
 
+#: Each stateful step of a stream keeps one state store per shuffle partition and starts a task for
+#: each in every micro-batch, so streams take far fewer partitions than batch jobs over whole tables.
+STREAM_CONF: dict[str, str] = {"spark.sql.shuffle.partitions": "400"}
+
+
 def configure(builder: SparkSession.Builder, checkpoint_dir: str,
               overrides: dict[str, str] | None = None) -> SparkSession.Builder:
     """Apply `CLUSTER_CONF` and the shared folder for materialized data to a session builder."""

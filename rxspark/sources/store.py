@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
-_BATCH = re.compile(r"^b(\d{10})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^v(\d{6,})-[0-9a-f]{8}$")
+_BATCH = re.compile(r"^b(\d{10,})-[0-9a-f]{8}$")
 
 
 class _FileSystem:
@@ -149,25 +149,27 @@ class Store:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed(self, name: str) -> dict[int, str]:
-        """Committed versions of a table and their folders."""
-        found: dict[int, str] = {}
-        for child in sorted(self._fs.children(self.table_dir(name))):
-            m = _VERSION.match(child)
-            if m and self._fs.exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
-                found.setdefault(int(m.group(1)), f"{self.table_dir(name)}/{child}")
-        return found
+    def _folders(self, name: str) -> list[tuple[int, str]]:
+        """Version and folder of every started version of a table, newest first, in one listing."""
+        found = [(int(m.group(1)), child) for child in self._fs.children(self.table_dir(name))
+                 if (m := _VERSION.match(child))]
+        return [(v, f"{self.table_dir(name)}/{child}") for v, child in sorted(found, key=lambda f: (-f[0], f[1]))]
+
+    def _complete(self, folder: str) -> bool:
+        return self._fs.exists(f"{folder}/_SUCCESS")
 
     def versions(self, name: str) -> list[int]:
-        return sorted(self.committed(name))
+        """All committed versions of a table."""
+        return sorted({v for v, folder in self._folders(name) if self._complete(folder)})
 
     def version_path(self, name: str, version: int | None = None, below: int | None = None) -> str | None:
-        """Folder of `version`, or of the newest version (below `below`, if given)."""
-        found = self.committed(name)
-        if version is not None:
-            return found.get(version)
-        candidates = [v for v in found if below is None or v < below]
-        return found[max(candidates)] if candidates else None
+        """Folder of `version`, or of the newest version (below `below`, if given).
+
+        Only folders that may be the answer are looked into, however old the table is.
+        """
+        return next((folder for v, folder in self._folders(name)
+                     if (version is None or v == version) and (below is None or v < below) and self._complete(folder)),
+                    None)
 
     def current_path(self, name: str) -> str | None:
         return self.version_path(name)
@@ -184,8 +186,8 @@ class Store:
         stays current.
         """
         if version is None:
-            found = self.versions(name)
-            version = (found[-1] + 1) if found else 1
+            found = self._folders(name)
+            version = found[0][0] + 1 if found else 1
         path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt).options(**options)
         if partition_by:
@@ -226,6 +228,12 @@ class Store:
                 found.setdefault(int(m.group(1)), f"{self.table_dir(name)}/{child}")
         return found
 
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        """Whether the change log `name` holds this micro-batch."""
+        started = f"b{batch_id:010d}-"
+        return any(child.startswith(started) and self._complete(f"{self.table_dir(name)}/{child}")
+                   for child in self._fs.children(self.table_dir(name)))
+
     def write_batch(self, name: str, batch_id: int, df: DataFrame) -> str:
         """Add the rows of one micro-batch to the change log `name`, in a new folder."""
         path = f"{self.table_dir(name)}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
@@ -238,13 +246,11 @@ class Store:
         After `compact_batches`, the base (a version of `<name>_base` that holds the
         log up to some batch) is read first, then only the batches after it.
         """
-        base = self.committed(f"{name}_base")
-        through = -1
-        paths = []
+        through, paths = -1, []
+        base = next(((v, f) for v, f in self._folders(f"{name}_base") if self._complete(f)), None)
         if base:
-            newest = max(base)
-            through = newest - 1
-            paths.append(base[newest])
+            through = base[0] - 1
+            paths.append(base[1])
         paths += [p for b, p in sorted(self.committed_batches(name).items()) if b > through]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -260,16 +266,10 @@ class Store:
         if not batches:
             return
         last = max(batches)
-        if last + 1 in self.committed(f"{name}_base"):
+        if self.exists(f"{name}_base", last + 1):
             return
         self.write(f"{name}_base", latest(self.read_batches(name, schema)), version=last + 1)
 
     def path(self, name: str) -> str:
         """A folder under the root for data that Spark manages itself (stream sinks, checkpoints)."""
         return f"{self.root}/{name}"
-
-    def write_note(self, name: str, text: str) -> None:
-        self._fs.write_text(f"{self.root}/{name}", text)
-
-    def read_note(self, name: str) -> str | None:
-        return self._fs.read_text(f"{self.root}/{name}")

@@ -8,9 +8,16 @@ and fails on any difference instead of silently filling or dropping columns.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxspark.schema import SPECS, TableSpec
@@ -24,6 +31,30 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _shapes(spark: SparkSession, files: list[str]) -> list[tuple[str, list[tuple[str, str]]]]:
+    """A file for each distinct schema among Parquet `files`, with that schema.
+
+    Spark's own inference looks at one file. Here each file's footer is read in a
+    distributed job, and only one file per distinct schema comes back.
+    """
+    if len(files) < 2:
+        return [(f, _shape(spark.read.parquet(f).schema)) for f in files]
+
+    def read(batches):
+        for batch in batches:
+            found = []
+            for file in batch.column(0).to_pylist():
+                system, path = FileSystem.from_uri(unquote(file))
+                with system.open_input_file(path) as source:
+                    columns = from_arrow_schema(ParquetFile(source).schema_arrow, prefer_timestamp_ntz=True)
+                found.append(json.dumps(_shape(columns)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["file", "shape"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    distinct = listed.mapInArrow(read, "file string, shape string").groupBy("shape").agg(F.min("file").alias("file"))
+    return [(r["file"], [tuple(c) for c in json.loads(r["shape"])]) for r in distinct.collect()]
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -41,11 +72,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, strict: bo
     read fail rather than turn into a null.
     """
     if strict and fmt == "parquet":
-        found = spark.read.parquet(path).schema
-        if _shape(found) != _shape(schema):
-            raise SchemaMismatch(
-                f"{path}: declared {_shape(schema)} but the file holds {_shape(found)}"
-            )
+        files = spark.read.parquet(path).inputFiles()
+        for file, found in _shapes(spark, files):
+            if found != _shape(schema):
+                raise SchemaMismatch(f"{file}: declared {_shape(schema)} but the file holds {found}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
         csv_options = {"header": "true", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "mode": "FAILFAST",

@@ -20,7 +20,6 @@ ORACLE = {
     "stock_listing": reports.STOCK_LISTING_SQL,
     "stock_by_drug": reports.STOCK_BY_DRUG_SQL,
     "insurer_avg_coverage": reports.INSURER_AVG_COVERAGE_SQL,
-    "drug_overview": reports.DRUG_OVERVIEW_SQL,
     "pharmacy_revenue": reports.PHARMACY_REVENUE_SQL.format(threshold=jobs.REVENUE_THRESHOLD),
     "stock_guard": guards.STOCK_GUARD_SQL,
     "coverage_guard": guards.COVERAGE_GUARD_SQL,
