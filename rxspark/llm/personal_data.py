@@ -107,11 +107,11 @@ def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: flo
     seen = materialize(seeds.union(others).select(
         "row", "kind", "start", "end", F.lower("value").alias("value"), _pattern(F.col("lead")).alias("pattern")))
     led = seen.where("pattern is not null")
-    # Only words that precede several known values can become reliable, so only those are counted in the texts.
+    # Only words that precede several known values can become reliable, so only their counts are kept.
     hopeful = led.groupBy("pattern").agg(F.countDistinct("value").alias("values")).where(F.col("values") >= support)
     words = rows.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
-    totals = materialize(words.join(hopeful.select("pattern"), "pattern", "left_semi").groupBy("pattern").agg(
-        F.count("*").alias("total")))
+    counted = words.groupBy("pattern").agg(F.count("*").alias("total"))
+    totals = materialize(counted.join(hopeful.select("pattern"), "pattern", "left_semi"))
     known = led.where("kind <> 'other'").select("value", "kind").distinct()
     values = led.where("kind = 'other'").select("value", "pattern").distinct()
     for _ in range(rounds):
