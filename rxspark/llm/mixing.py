@@ -113,10 +113,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
                        F.transform(begun, lambda s: due(s, F.col("target"), F.col("phases"))).alias("positions"))
 
 
-def in_order(rows: DataFrame, position: str) -> DataFrame:
-    """`rows` sorted by `position` over all partitions, nulls last."""
-    order = F.col(position).asc_nulls_last()
-    return rows.repartitionByRange(order).sortWithinPartitions(order)
+def in_order(rows: DataFrame, position: str, tie: str) -> DataFrame:
+    """`rows` sorted by `position` over all partitions, nulls last; `tie` spreads equal positions."""
+    order = F.col(position).asc_nulls_last(), F.col(tie)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
@@ -131,4 +131,4 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     passes = plan.where("taken > 0").groupBy("doc_id").agg(F.first(F.slice("positions", F.lit(1), whole)).alias("at"))
     rows = docs.alias("d").join(passes.alias("p"), F.col(f"d.{id_col}").eqNullSafe(F.col("p.doc_id"))).select(
         F.struct("d.*").alias("row"), F.explode("p.at").alias("position"))
-    return in_order(rows, "position").select("row.*")
+    return in_order(rows, "position", f"row.{id_col}").select("row.*")
