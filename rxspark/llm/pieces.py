@@ -11,26 +11,32 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN_PENALTY = 10.0
+_NEVER = float("-inf")
 
 
 class Pieces:
     """A vocabulary with scores, encoder and decoder. Pieces are written with blanks for their word marks."""
 
     CHECK_EVERY = 64
-    REMEMBERED = 300_000
+    REMEMBERED = 500_000
 
     def __init__(self, scored: dict[str, tuple[float, int]], byte_ids: list[int]):
         """`scored`: piece -> (score, id); `byte_ids`: the ids of the 256 byte pieces."""
         self.scored, self.byte_ids = scored, byte_ids
         self.longest = max(map(len, scored), default=1)
+        # Beginnings of pieces that are no pieces themselves map to (), so a search knows when to give up.
+        self._begun = {p[:k]: () for p in scored for k in range(1, len(p))} | scored
         self.unknown = min((s for s, _ in scored.values()), default=0.0) - UNKNOWN_PENALTY
         self.spelled = {i: p.encode("utf-8") for p, (_, i) in scored.items()} | {
             i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -57,57 +63,62 @@ class Pieces:
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of `text` in parts, each handed out once all open paths share its end.
 
-        `start` is the last agreed boundary; `best` holds, for each position after
-        it, the score of its best path, where the last piece began and that piece's
-        id. A piece begun before `at` ends at most `longest` - 1 positions past it,
-        so only the positions in that reach carry paths that can still win.
+        `start` is the last agreed boundary. The lists hold, for each position from there
+        on, the score of its best path and the length and id of that path's last piece. A
+        piece begun earlier ends less than `longest` positions ahead, so only
+        the positions in that reach carry paths that can still win.
         """
-        scored, longest, size = self.scored, self.longest, len(text)
-        start, best = 0, {0: (0.0, 0, None)}
+        find, longest, size = self._begun.get, self.longest, len(text)
+        start, room = 0, min(size, self.CHECK_EVERY + longest) + 1
+        best, lengths, ids = [0.0] + [_NEVER] * (room - 1), [0] * room, [None] * room
         for at in range(size):
-            here = best.get(at)
-            if here is None:
-                continue
-            score = here[0]
-            for end in range(at + 1, min(at + longest, size) + 1):
-                piece = scored.get(text[at:end])
-                if piece is not None:
+            here = at - start
+            score = best[here]
+            known = False
+            for length in range(1, min(longest, size - at) + 1):
+                piece = find(text[at:at + length])
+                if piece is None:
+                    break
+                if piece:
+                    known = known or length == 1
                     total = score + piece[0]
-                    known = best.get(end)
-                    if known is None or total > known[0]:
-                        best[end] = (total, at, piece[1])
-            if text[at] not in scored:
-                total = score + self.unknown
-                known = best.get(at + 1)
-                if known is None or total > known[0]:
-                    best[at + 1] = (total, at, None)
-            if at - start >= self.CHECK_EVERY and at % self.CHECK_EVERY == 0:
-                agreed = self._agreed(best, start, at + 1)
-                if agreed > start:
-                    yield self._trace(text, best, start, agreed)
-                    best = {p: b for p, b in best.items() if p >= agreed}
-                    start = agreed
-        if size:
-            yield self._trace(text, best, start, size)
-
-    def _agreed(self, best: dict, start: int, at: int) -> int:
+                    if total > best[here + length]:
+                        best[here + length], lengths[here + length], ids[here + length] = total, length, piece[1]
+            if not known and score + self.unknown > best[here + 1]:
+                best[here + 1], lengths[here + 1], ids[here + 1] = score + self.unknown, 1, None
+            if at % self.CHECK_EVERY == self.CHECK_EVERY - 1:
+                agreed = self._agreed(best, lengths, here + 1)
+                if agreed:
+                    yield self._trace(text[start:start + agreed], lengths, ids)
+                    del best[:agreed], lengths[:agreed], ids[:agreed]
+                    start += agreed
+                more = min(size - start, at + 1 - start + self.CHECK_EVERY + longest) + 1 - len(best)
+                best += [_NEVER] * more
+                lengths += [0] * more
+                ids += [None] * more
+        if start < size:
+            yield self._trace(text[start:], lengths, ids)
+
+    def _agreed(self, best: list[float], lengths: list[int], at: int) -> int:
         """The last boundary on the best paths of all positions from `at` on."""
-        open_ends = {p for p in range(at, at + self.longest) if p in best}
+        open_ends = {p for p in range(at, min(at + self.longest, len(best))) if best[p] > _NEVER}
         while len(open_ends) > 1:
             last = max(open_ends)
             open_ends.remove(last)
-            open_ends.add(best[last][1])
-        found = open_ends.pop()
-        return found if found > start else start
-
-    def _trace(self, text: str, best: dict, start: int, end: int) -> list[int]:
-        parts = []
-        while end > start:
-            _, begun, piece = best[end]
-            parts.append([piece] if piece is not None else
-                         [self.byte_ids[b] for b in text[begun:end].encode("utf-8", "surrogatepass")])
-            end = begun
-        return [i for part in reversed(parts) for i in part]
+            open_ends.add(last - lengths[last])
+        return open_ends.pop()
+
+    def _trace(self, text: str, lengths: list[int], ids: list[int | None]) -> list[int]:
+        """Ids on the best path to the end of `text`, back to front and turned around."""
+        end, found = len(text), []
+        while end:
+            if ids[end] is None:
+                found += [self.byte_ids[b] for b in reversed(text[end - 1].encode("utf-8", "surrogatepass"))]
+            else:
+                found.append(ids[end])
+            end -= lengths[end]
+        found.reverse()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of `text`, which gets a leading blank so that its first word is like any other; empty: none."""
@@ -118,7 +129,7 @@ class Pieces:
     def _run(self, run: str) -> bytes:
         ids = self._known.get(run)
         if ids is None:
-            ids = b"".join(np.array(part, "<i4").tobytes() for part in self.stream(run))
+            ids = b"".join(array("i", part).tobytes() for part in self.stream(run))
             if len(run) <= self.CHECK_EVERY:
                 if len(self._known) >= self.REMEMBERED:
                     self._known.clear()
@@ -136,6 +147,12 @@ def model_path(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(1)
+def _in_this_process(shared: Broadcast) -> Pieces:
+    """The vocabulary, kept with the words it has met for further tasks of this worker."""
+    return Pieces(*shared.value)
+
+
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_ids`, `ids`, and `restored`, whether decoding gives the text back.
 
@@ -145,7 +162,7 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast((pieces.scored, pieces.byte_ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Pieces(*shared.value)
+        own = _in_this_process(shared)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
