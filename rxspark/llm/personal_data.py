@@ -23,8 +23,10 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Anything that could be an identifier: at least six letters, digits and joining signs with a digit among them.
-IDENTIFIER = r"(?<![A-Za-z0-9@+._-])(?=[A-Za-z@_-]*+[0-9])[A-Za-z0-9][A-Za-z0-9@._-]{4,}+(?<![._-])"
+#: Anything that could be an identifier: at least five letters, digits and joining signs with a digit among them.
+#: Signs only join what stands on both sides, so a full stop or dash after an identifier is no part of it.
+IDENTIFIER = (r"(?<![A-Za-z0-9@+._-])(?=[A-Za-z@_-]*+[0-9])(?=[A-Za-z0-9][A-Za-z0-9@._-]{3}[@._-]*+[A-Za-z0-9])"
+              r"[A-Za-z0-9]++(?:[@._-]++[A-Za-z0-9]++)*+")
 _LEAD = 48
 
 
