@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +28,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _SENSITIVE = re.compile(r"passw|passphrase|secret|token|api.?key|credential|private.?key|bearer|authorization|"
                         r"access.?key|auth.?key|signing.?key|encryption.?key", re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign only ends a candidate, so a value counts without the name that it is assigned to.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}")
 #: Text that often surrounds settings in code; strings like it add little when compressed.
 IDENTIFIERS = b"""
 import from return class function const static public private final void string integer boolean true false null none
@@ -61,7 +63,7 @@ class NoveltyScan:
     """Finds strings near sensitive words that their surroundings do not help to compress."""
 
     def __init__(self, reach: int = 48, context: int = 256, novelty: float = 0.6):
-        """`reach`: characters between a sensitive word and a candidate at most; `context`: characters
+        """`reach`: characters between a sensitive word and a candidate on either side at most; `context`: characters
         on either side that prime the compressor; `novelty`: added bytes per character from which a
         candidate is reported (random hexadecimal digits need 0.5, random letters and digits 0.74)."""
         self.reach, self.context, self.novelty = reach, context, novelty
@@ -77,18 +79,19 @@ class NoveltyScan:
 
     def find(self, text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
         """`(start, "novel", end)` of reported candidates that overlap none of the spans in `taken`."""
-        found: dict[int, int] = {}
-        for word in _SENSITIVE.finditer(text):
-            near = _CANDIDATE.search(text, word.end(), min(len(text), word.end() + self.reach + 16))
-            if near is None or near.start() - word.end() > self.reach:
-                continue
-            start = near.start()
-            if start in found:
-                continue
-            end = _CANDIDATE.match(text, start).end()
-            if not any(s < end and start < e for s, _, e in taken) and self.added(text, start, end) >= self.novelty:
-                found[start] = end
-        return [(s, "novel", e) for s, e in sorted(found.items())]
+        words = [word.span() for word in _SENSITIVE.finditer(text)]
+        if not words:
+            return []
+        starts, ends = zip(*words)
+        found = []
+        for candidate in _CANDIDATE.finditer(text):
+            start, end = candidate.span()
+            after, before = bisect_left(starts, end), bisect_right(ends, start)
+            near = (after < len(starts) and starts[after] - end <= self.reach
+                    or before > 0 and start - ends[before - 1] <= self.reach)
+            if near and not any(s < end and start < e for s, _, e in taken) and self.added(text, start, end) >= self.novelty:
+                found.append((start, "novel", end))
+        return found
 
 
 def _joined(spans: list[tuple[int, str, int]]) -> str:
