@@ -29,7 +29,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"passw|passphrase|secret|token|api.?key|credential|private.?key|bearer|authorization|"
                         r"access.?key|auth.?key|signing.?key|encryption.?key", re.IGNORECASE | re.ASCII)
 #: An equals sign only ends a candidate, so a value counts without the name that it is assigned to.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+={0,2}")
+_DIGIT = re.compile(r"[0-9]")
+#: Where small letters, capitals and digits meet within a string, other than after the capital that begins a word.
+_CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9]|[A-Z][a-z])")
 #: Text that often surrounds settings in code; strings like it add little when compressed.
 IDENTIFIERS = b"""
 import from return class function const static public private final void string integer boolean true false null none
@@ -55,6 +58,17 @@ def known_formats(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=_order)
 
 
+def _measurable(candidate: str) -> bool:
+    """Whether added bytes can tell `candidate` from a word.
+
+    They can for long strings with a digit. A short string, or one of letters only, adds about as
+    many bytes per character as a rare word does; but random ones mix small letters, capitals and digits
+    every few characters, which words and names do not.
+    """
+    return (len(candidate) >= 16 and _DIGIT.search(candidate) is not None
+            or len(candidate) < 5 * len(_CHANGE.findall(candidate)))
+
+
 def _order(span: tuple[int, str, int]) -> tuple[int, int]:
     return span[0], KINDS.index(span[1])
 
@@ -89,7 +103,8 @@ class NoveltyScan:
             after, before = bisect_left(starts, end), bisect_right(ends, start)
             near = (after < len(starts) and starts[after] - end <= self.reach
                     or before > 0 and start - ends[before - 1] <= self.reach)
-            if near and not any(s < end and start < e for s, _, e in taken) and self.added(text, start, end) >= self.novelty:
+            if (near and _measurable(candidate[0]) and not any(s < end and start < e for s, _, e in taken)
+                    and self.added(text, start, end) >= self.novelty):
                 found.append((start, "novel", end))
         return found
 
