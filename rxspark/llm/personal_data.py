@@ -28,6 +28,12 @@ FORMATS = {
 IDENTIFIER = (r"(?<![A-Za-z0-9@+._-])(?=[A-Za-z@_-]*+[0-9])(?=[A-Za-z0-9][A-Za-z0-9@._-]{3}[@._-]*+[A-Za-z0-9])"
               r"[A-Za-z0-9]++(?:[@._-]++[A-Za-z0-9]++)*+")
 _LEAD = 48
+_ALNUM = r"\p{L}\p{M}\p{N}"
+#: A word, or several that signs join as they join the parts of an identifier. A slash before it
+#: belongs to it, so that closing tags differ from opening ones.
+_WORD = rf"/?+[{_ALNUM}]++(?:[@._-]++[{_ALNUM}]++)*+"
+#: A word with all that follows it up to the next one.
+_LED = rf"{_WORD}(?:[^{_ALNUM}/]++|/++(?![{_ALNUM}]))*+"
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -61,10 +67,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _pattern(lead: Column) -> Column:
-    """The word right before an identifier, in lower case, with its punctuation; null without one."""
-    word = F.regexp_extract(lead, r"(?:^|\s)(\S*[A-Za-z]\S*)\s+$", 1)
-    return F.when(word != "", F.lower(word))
+def _plain(words: Column) -> Column:
+    """Words with what follows them, in lower case, without white space and signs that begin the next word."""
+    return F.lower(F.regexp_replace(words, r"[\s\p{Z}]+|[/@+%._-]+\z", ""))
+
+
+def _pattern(lead: Column, value: Column) -> Column:
+    """The word before an identifier with all punctuation, quotes and brackets between them; null without one."""
+    before = F.concat(lead, F.regexp_extract(value, rf"^[^{_ALNUM}]*+", 0))
+    word = F.regexp_extract(before, rf"{_WORD}[@._-]*+[^{_ALNUM}@._-][^{_ALNUM}]*+\z", 0)
+    return F.when(word.rlike(r"\p{L}"), _plain(word))
 
 
 def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.5, rounds: int = 2,
@@ -107,12 +119,13 @@ def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: flo
         F.concat(*FORMATS), lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     others = spans.select("row", F.explode(clear).alias("s")).select("row", "s.*")
     seen = materialize(seeds.union(others).select(
-        "row", "kind", "start", "end", F.lower("value").alias("value"), _pattern(F.col("lead")).alias("pattern")))
+        "row", "kind", "start", "end", F.lower("value").alias("value"), _pattern(F.col("lead"), F.col("value")).alias("pattern")))
     led = seen.where("pattern is not null")
     # Only words that precede several known values can become reliable, so only their counts are kept.
     hopeful = led.groupBy("pattern").agg(F.countDistinct("value").alias("values")).where(F.col("values") >= support)
-    words = rows.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
-    counted = words.groupBy("pattern").agg(F.count("*").alias("total"))
+    words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(_LED), F.lit(0))).alias("word"))
+    counted = words.groupBy("word").agg(F.count("*").alias("total")).groupBy(_plain(F.col("word")).alias("pattern")).agg(
+        F.sum("total").alias("total"))
     totals = materialize(counted.join(hopeful.select("pattern"), "pattern", "left_semi"))
     known = led.where("kind <> 'other'").select("value", "kind").distinct()
     values = led.where("kind = 'other'").select("value", "pattern").distinct()
