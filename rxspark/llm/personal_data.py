@@ -79,7 +79,7 @@ def _pattern(lead: Column, value: Column) -> Column:
     return F.when(word.rlike(r"\p{L}"), _plain(word))
 
 
-def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.5, rounds: int = 2,
+def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.5,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: counts per known kind and all spans of personal data.
 
@@ -90,8 +90,8 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
 
     A pattern counts as reliable for a kind when identifiers of that kind with at least
     `support` different values follow it, and they follow at least a share `confidence` of all
-    its occurrences in the corpus. In each of the `rounds`, other identifiers after
-    reliable patterns join their kind, wherever they occur.
+    its occurrences in the corpus. Other identifiers after reliable patterns join their kind,
+    wherever they occur, which can make further patterns reliable; this goes on until nothing changes.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
         F.monotonically_increasing_id().alias("row"), "doc_id",
         *(_spans(k, F.col(k), F.col(f"{k}_gaps")).alias(k) for k in formats)))
     base = F.concat(*FORMATS)
-    extra = _by_context(rows, spans, support, confidence, rounds)
+    extra = _by_context(rows, spans, support, confidence)
     return spans.join(extra, "row", "left").select(
         "doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in FORMATS),
         F.coalesce(F.size("extra"), F.lit(0)).cast("bigint").alias("n_context"),
@@ -112,7 +112,7 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
         F.concat_ws(",", *(F.when(F.size(s) > 0, _listed(s)) for s in (base, F.col("extra")))).alias("spans"))
 
 
-def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: float, rounds: int) -> DataFrame:
+def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: float) -> DataFrame:
     """`(row, extra)`: spans of identifiers without a known format that reliable patterns point to."""
     seeds = spans.select("row", F.explode(F.concat(*FORMATS)).alias("s")).select("row", "s.*")
     clear = F.filter("other", lambda o: ~F.exists(
@@ -129,7 +129,9 @@ def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: flo
     totals = materialize(counted.join(hopeful.select("pattern"), "pattern", "left_semi"))
     known = led.where("kind <> 'other'").select("value", "kind").distinct()
     values = led.where("kind = 'other'").select("value", "pattern").distinct()
-    for _ in range(rounds):
+    before, state = None, ()
+    # Values are never given up and their kinds only move towards the first in the alphabet, so this ends.
+    while state != before:
         following = led.select("value", "pattern").join(known, "value").groupBy("pattern", "kind").agg(
             F.count("*").alias("hits"), F.countDistinct("value").alias("values"))
         reliable = following.where(F.col("values") >= support).join(totals, "pattern").where(
@@ -137,5 +139,6 @@ def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: flo
             F.max_by("kind", F.struct("hits", "kind")).alias("kind"))
         fresh = values.join(reliable, "pattern").groupBy("value").agg(F.min("kind").alias("kind"))
         known = materialize(known.union(fresh).groupBy("value").agg(F.min("kind").alias("kind")))
+        before, state = state, known.agg(F.count("*"), F.sum(F.xxhash64("value", "kind").cast("decimal(38,0)"))).first()
     return seen.where("kind = 'other'").drop("kind").join(known, "value").groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct(F.concat(F.lit("like_"), "kind").alias("kind"), "start", "end"))).alias("extra"))
