@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.llm import language, mixing, pieces, secrets_scan, simhash
-from rxspark.sources.store import new_run_root
+from rxspark.sources.store import materialize, new_run_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,10 +21,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id; null ids come last.
+
+    Rows are told apart by a key of their own, so null and repeated ids do no harm.
+    """
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(keyed, shingle=3, max_bits=2, id_col="_row").withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
