@@ -81,11 +81,16 @@ class Forest:
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
           count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """`(query row, vector row, score)` of the `count` best vectors per query, ties to smaller ids."""
+    """`(query row, vector row, score)` of the `count` best ids per query, each by its best row, ties to smaller ids."""
     scores = queries @ rows.T
     scores[query_ids[:, None] == ids] = -np.inf
-    if len(ids) > count:
-        least = np.partition(scores, len(ids) - count, axis=1)[:, len(ids) - count]
+    distinct, number = np.unique(ids, return_inverse=True)
+    repeated, by_id = len(distinct) < len(ids), scores
+    if repeated:
+        grouped = np.argsort(number, kind="stable")
+        by_id = np.maximum.reduceat(scores[:, grouped], np.searchsorted(number[grouped], np.arange(len(distinct))), axis=1)
+    if len(distinct) > count:
+        least = np.partition(by_id, len(distinct) - count, axis=1)[:, len(distinct) - count]
     else:
         least = np.full(len(queries), -np.inf)
     # Products of a matrix may differ in the last bits for equal vectors, so near ties are all scored anew.
@@ -96,6 +101,8 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.
         part = slice(at, at + (1 << 15))
         exact[part] = (queries[q[part]] * rows[r[part]]).sum(axis=1)
     order = np.lexsort((ids[r], -exact, q))
+    if repeated:
+        order = order[np.sort(np.unique(q[order] * len(distinct) + number[r[order]], return_index=True)[1])]
     q, r, exact = q[order], r[order], exact[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
     kept = place < count

@@ -161,3 +161,10 @@ def test_ids_match_the_library_in_unigram_mode(vocabulary):
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     for text in ("Hello world, this is a test of encoding.", "naïve café größer", "日本語 text", "Thlyouble inesea ononedth"):
         assert vocabulary.encode(text).tolist() == library.encode(text)
+
+
+def test_repeated_vectors_take_one_place_among_the_nearest(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, 1.0])] * 30 + [(2, [8.0, float(i)]) for i in range(30)]
+    rows += [(i, [1.0 / i, 1.0]) for i in range(3, 40)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == list(range(1, 21))
