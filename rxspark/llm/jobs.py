@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxspark.llm import (language, mixing, near_vectors, neighbours, passages, personal_data, pieces, secrets_scan,
-                         simhash, warc)
+from rxspark.llm import (alignment, language, mixing, near_vectors, neighbours, passages, personal_data, pieces,
+                         secrets_scan, simhash, suffix_tree, warc)
 from rxspark.sources.store import new_run_root
 
 
@@ -68,3 +68,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, numbers and other identifiers of people in every document."""
     return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two public vocabularies end together in every document, and how usual these pairs are."""
+    return alignment.align(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document; a fifth of the documents is held out from what the model learns."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    return suffix_tree.score(docs, ~held_out).withColumn("learned", ~F.col("learned")).withColumnRenamed(
+        "learned", "held_out")
