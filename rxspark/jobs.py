@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.operators import checks, guards, lookup
+from rxspark.operators.cities import unify_city_names as unify_cities
 from rxspark.operators.coverage_import import coverage_history as feed_history
 from rxspark.operators.coverage_import import import_coverage as upsert_feed
 from rxspark.operators.keys import assign_ids as add_ids
@@ -32,9 +33,9 @@ from rxspark.operators.loads import (
     load_purchases as purchase_load,
     load_stock as stock_load,
 )
-from rxspark.operators.updates import guarded_item_update as update_items
+from rxspark.operators.updates import guarded_coverage_updates, guarded_item_update as update_items
 from rxspark.operators.updates import rename_pharmacy as rename, rename_sequence as renames
-from rxspark.plans import analytics, billing, procedures, reports
+from rxspark.plans import analytics, billing, dispensing, ordering, procedures, reports
 from rxspark.schema import SPECS, STOCK
 from rxspark.sources.maintenance import Snapshot, append_rows as append, city_pharmacies, reset_tables as reset
 from rxspark.sources.store import Store
@@ -328,6 +329,29 @@ def guarded_item_update(spark: SparkSession, data_dir: str, drug_name: str = DRU
     ).select("item_id", "quantity", "outcome", "applied")
 
 
+def guarded_coverage_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three updates of contributions in a row, the unknown-drug guard re-applied to those that assign the drug.
+
+    Contributions to unknown drugs are set to zero, one drug's contributions are moved to a code that no
+    drug has, and the former are moved to that drug.
+    """
+    t = _t(spark, data_dir)
+    store = Store.for_run(spark, "guarded_coverage_update")
+    store.write("coverage", t.coverage)
+    first = t.coverage.join(t.drug, "drug_id", "left_semi").agg(F.min("drug_id")).first()[0]
+    covered, stray = F.lit(first).cast("bigint"), F.col("_drug_known").isNull()
+    return guarded_coverage_updates(store, t.drug, [
+        (stray, {"amount": F.lit(0)}),
+        (F.col("drug_id") == covered, {"drug_id": F.lit(1)}),
+        (stray, {"drug_id": covered}),
+    ])
+
+
+def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling per city, the most frequent one, written as a new version of the pharmacy table."""
+    return unify_cities(Store.for_run(spark, "unify_city_names"), _t(spark, data_dir).pharmacy)
+
+
 # ---- reports -------------------------------------------------------------------------
 
 
@@ -460,6 +484,35 @@ def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.stock_availability(t.stock_request, t.drug, t.stock)
 
 
+def drugs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of drugs sold in one purchase, how often, and how that compares with chance."""
+    return dispensing.drugs_bought_together(_t(spark, data_dir).purchase_item)
+
+
+def repeat_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs that a patient got on prescription within 30 days of getting them at another pharmacy."""
+    t = _t(spark, data_dir)
+    return dispensing.repeat_dispensing(t.purchase, t.prescription, t.purchase_item)
+
+
+def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs of which a pharmacy sold more in the last 30 days than it has in stock."""
+    t = _t(spark, data_dir)
+    return ordering.reorder_list(t.purchase, t.purchase_item, t.stock, t.pharmacy, t.drug)
+
+
+def stock_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request that the asked pharmacy cannot fill, where else in its city the drug is in stock."""
+    t = _t(spark, data_dir)
+    return ordering.stock_alternatives(t.stock_request, t.drug, t.stock, t.pharmacy)
+
+
+def stock_request_by_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests by drug name that fit the catalog only without blanks around them or in other case."""
+    t = _t(spark, data_dir)
+    return ordering.stock_request_by_name_audit(t.stock_request, t.drug)
+
+
 def rx_only_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines of prescription-only drugs whose purchase has no prescription."""
     t = _t(spark, data_dir)

@@ -132,9 +132,11 @@ def number_within_groups(rows: DataFrame, group_by: Sequence[str], order_by: Seq
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
-               values: Sequence[str], tie: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+               values: Sequence[str], tie: Sequence[str] = (), num_partitions: int | None = None,
+               strict: bool = False) -> DataFrame:
     """Each `left` row with the `values` of the latest `right` row of its keys at or before its time.
 
+    With `strict`, right rows at the very same time do not count, only earlier ones.
     Right rows at the same time are ordered by `tie`, the last one winning; a
     left row with no earlier right row gets nulls. Both sides are range-
     partitioned together on (keys, time), so a key with a long history or many
@@ -148,7 +150,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     events = (
         right.where(known).select(*keys, F.col(right_time).alias("_t"), *tie, *value_cols)
         .withColumn("_kind", F.lit(0))
-        .unionByName(left.withColumn("_t", F.col(left_time)).withColumn("_kind", F.lit(1)),
+        .unionByName(left.withColumn("_t", F.col(left_time)).withColumn("_kind", F.lit(-1 if strict else 1)),
                      allowMissingColumns=True)
         .withColumn("_v", F.when(F.col("_kind") == 0, F.struct(*value_cols)))
         .drop(*value_cols)
@@ -161,13 +163,13 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     )
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # Every (partition, key) that holds left rows needs a piece row to carry into.
-    anchors = ranked.where((F.col("_kind") == 1) & known).select("_part", *keys).distinct()
+    anchors = ranked.where((F.col("_kind") != 0) & known).select("_part", *keys).distinct()
     carried = (
         anchors.join(pieces, [*keys, "_part"], "full")
         .withColumn("_carry", F.last("_piece", ignorenulls=True).over(earlier))
         .select("_part", *keys, "_carry")
     )
-    rows = ranked.where(F.col("_kind") == 1).alias("_rows")
+    rows = ranked.where(F.col("_kind") != 0).alias("_rows")
     c = carried.alias("_c")
     cond = reduce(lambda a, b: a & b, [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in keys],
                   F.col("_rows._part") == F.col("_c._part"))

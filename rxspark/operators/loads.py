@@ -6,19 +6,14 @@ batch with joins and a handful of aggregates:
 1. Row rules, in a fixed order, give each row its first failing rule. Lookups
    that a rule needs (parent keys, the stock guard) are left joins to keys
    aggregated once per batch.
-2. The tagged batch is materialized once, with a generated row id, so that the
-   later steps see exactly the same rows even if an executor is lost.
-3. Among rows passing the row rules, rows identical in every column are one
-   row: the copy with the smallest row id is judged, the others are
-   `duplicate_row`. Distinct rows that share a key are all `conflicting_key`.
-   Both are grouped aggregates, whose map-side combine folds a hot key or a
-   heavily resent row before any shuffle; no group is collected into one task.
-4. The outcome of every row is materialized once more, and accepted rows
-   are written from it as the new version of the stored table and rejected
-   rows, with their outcome, as a separate table: the judging joins run once,
-   not once per output. Accepted plus rejected is the input.
-
-The report returned is read back from those two written tables.
+2. Rows identical in every column are one row from here on, with a count of
+   its copies. Partial aggregation folds a heavily resent row before any
+   shuffle. These rows are materialized once, so that the judging joins run once.
+3. Different rows that pass the row rules but share a key are all `conflicting_key`.
+   Of a row that passes, one copy gets the outcome and the others are `duplicate_row`.
+4. Accepted rows become the new version of the stored table; rejected
+   rows, every copy with its outcome, go to a separate table. Accepted plus rejected is
+   the input.
 """
 
 from __future__ import annotations
@@ -73,49 +68,64 @@ def with_parent_flag(rows: DataFrame, parent: DataFrame, column: str, parent_col
     return rows.join(keys, F.col(column) == F.col(f"_{flag}_key"), "left").drop(f"_{flag}_key")
 
 
-def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[Rule],
-                   report_columns: tuple[str, ...] | None = None, strict: bool = False) -> LoadResult:
-    """Judge `rows` by `rules` and the key rules; write accepted and rejected rows.
+def judge(spec: TableSpec, rows: DataFrame, rules: list[Rule], carry: tuple[str, ...] = ()) -> DataFrame:
+    """The different rows of a batch with `outcome`, `error_code` and the number of their `copies`.
 
-    `rows` holds the table's columns plus any helper columns the rules refer to.
-    With `strict`, a batch with any failing row writes nothing: the report then
-    comes from the judged batch itself and `accepted` is empty.
+    `rows` holds the table's columns, those of `carry`, which stay with each row, and any helper
+    columns the rules refer to.
     """
-    columns = spec.columns
+    columns = [*spec.columns, *carry]
     outcome, code = first_failing(rules)
-    staged = materialize(
-        rows.select(*columns, outcome.alias("_rule"), code.alias("error_code")).withColumn(
-            "_rid", F.monotonically_increasing_id()
-        )
+    different = materialize(
+        rows.select(*columns, outcome.alias("_rule"), code.alias("error_code"))
+        .groupBy(*columns, "_rule", "error_code").agg(F.count("*").alias("copies"))
     )
-    passing = staged.where(F.col("_rule").isNull())
-    firsts = passing.groupBy(*columns).agg(F.min("_rid").alias("_rid"))
-    versions = firsts.groupBy(F.col(spec.key).alias("_vkey")).agg(F.count("*").alias("_versions"))
-    judged = firsts.join(versions, F.col(spec.key).eqNullSafe(F.col("_vkey"))).select(
-        F.col("_rid").alias("_jrid"),
-        F.when(F.col("_versions") > 1, F.lit("conflicting_key")).otherwise(F.lit("accepted")).alias("_judged"),
-    )
-    outcomes = materialize(
-        staged.join(judged, F.col("_rid") == F.col("_jrid"), "left").select(
-            *columns, "error_code", F.coalesce("_rule", "_judged", F.lit("duplicate_row")).alias("outcome")
-        )
-    )
-    keep = list(report_columns or (spec.key,))
-    if strict and not outcomes.where(F.col("outcome") != "accepted").isEmpty():
-        rejected = outcomes.where(F.col("outcome") != "accepted").select(*columns, "outcome", "error_code")
-        return LoadResult(spec.name, outcomes.select(*keep, "outcome", "error_code"),
-                          outcomes.where(F.lit(False)).select(*columns), rejected)
-    store.write(spec.name, outcomes.where(F.col("outcome") == "accepted").select(*columns))
-    store.write(
-        f"{spec.name}_rejected",
-        outcomes.where(F.col("outcome") != "accepted").select(*columns, "outcome", "error_code"),
-    )
-    accepted = store.read(spec.name)
-    rejected = store.read(f"{spec.name}_rejected")
-    report = accepted.select(
-        *keep, F.lit("accepted").alias("outcome"), F.lit(None).cast("int").alias("error_code")
-    ).unionByName(rejected.select(*keep, "outcome", "error_code"))
-    return LoadResult(spec.name, report, accepted, rejected)
+    shared = different.where(F.col("_rule").isNull()).groupBy(F.col(spec.key).alias("_shared")).agg(
+        F.count("*").alias("_versions")).where(F.col("_versions") > 1)
+    passed = F.when(F.col("_versions").isNotNull(), F.lit("conflicting_key")).otherwise(F.lit("accepted"))
+    return different.join(shared, F.col(spec.key).eqNullSafe(F.col("_shared")), "left").select(
+        *columns, F.coalesce("_rule", passed).alias("outcome"), "error_code", "copies")
+
+
+def outcomes_with_counts(judged: DataFrame) -> DataFrame:
+    """Each judged row once per outcome of its copies, with their number in `copies`."""
+    passed = F.col("outcome").isin("accepted", "conflicting_key", "already_stored")
+    first = F.when(passed, F.lit(1)).otherwise(F.col("copies")).cast("bigint")
+    parts = F.array(
+        F.struct(F.col("outcome"), F.col("error_code"), first.alias("copies")),
+        F.struct(F.lit("duplicate_row").alias("outcome"), F.lit(None).cast("int").alias("error_code"),
+                 (F.col("copies") - first).alias("copies")))
+    kept = [c for c in judged.columns if c not in ("outcome", "error_code", "copies")]
+    return judged.select(*kept, F.explode(parts).alias("_part")).select(*kept, "_part.*").where("copies > 0")
+
+
+def repeated(rows: DataFrame, times: str = "copies", at_once: int = 10_000) -> DataFrame:
+    """Each row as often as `times` says. The copies of very frequent rows are made by several tasks."""
+    few = rows.where(F.col(times) <= at_once)
+    many = rows.where(F.col(times) > at_once).withColumn(
+        "_start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(at_once).cast("bigint"))))
+    many = many.repartition("_start").withColumn(times, F.least(F.col(times) - F.col("_start"), F.lit(at_once)))
+    return few.unionByName(many.drop("_start")).withColumn(
+        times, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times)))).drop(times)
+
+
+def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[Rule],
+                   report_columns: tuple[str, ...] | None = None, strict: bool = False,
+                   carry: tuple[str, ...] = ()) -> LoadResult:
+    """Judge `rows` by `rules` and the key rules; write accepted and rejected rows.
+
+    Columns named in `carry` are kept with rejected rows and may be reported, but are not stored.
+    With `strict`, a batch with any failing row writes nothing and `accepted` is empty.
+    """
+    columns, keep = spec.columns, list(report_columns or (spec.key,))
+    judged = judge(spec, rows, rules, carry)
+    taken = judged.where(F.col("outcome") == "accepted")
+    rest = repeated(outcomes_with_counts(judged).where(F.col("outcome") != "accepted"))
+    report = taken.select(*keep, "outcome", "error_code").unionByName(rest.select(*keep, "outcome", "error_code"))
+    if strict and not rest.isEmpty():
+        return LoadResult(spec.name, report, taken.where(F.lit(False)).select(*columns), rest)
+    in_parallel(lambda: store.write(spec.name, taken.select(*columns)), lambda: store.write(f"{spec.name}_rejected", rest))
+    return LoadResult(spec.name, report, store.read(spec.name), store.read(f"{spec.name}_rejected"))
 
 
 def _missing_any(spec: TableSpec, columns: tuple[str, ...] | None = None) -> Column:
@@ -152,36 +162,47 @@ def load_pharmacies(store: Store, pharmacy: DataFrame, strict: bool = False) ->
     return validated_load(store, PHARMACY, pharmacy, rules, strict=strict)
 
 
-def load_purchases(store: Store, purchase: DataFrame, pharmacy: DataFrame, strict: bool = False) -> LoadResult:
+def purchase_rules(purchase: DataFrame, pharmacy: DataFrame) -> tuple[DataFrame, list[Rule]]:
+    """Purchases with what their rules need to know, and the rules; likewise for the other tables."""
     rows = with_parent_flag(purchase, pharmacy, "pharmacy_id", "pharmacy_id", "_pharmacy_ok")
-    rules: list[Rule] = [
+    return rows, [
         ("missing_value", _missing_any(PURCHASE, ("purchased_at", "total", "pharmacy_id")), None),
         ("unknown_parent", F.col("_pharmacy_ok").isNull(), None),
     ]
-    return validated_load(store, PURCHASE, rows, rules, strict=strict)
 
 
-def load_prescriptions(store: Store, prescription: DataFrame, purchase: DataFrame, strict: bool = False) -> LoadResult:
+def load_purchases(store: Store, purchase: DataFrame, pharmacy: DataFrame, strict: bool = False) -> LoadResult:
+    return validated_load(store, PURCHASE, *purchase_rules(purchase, pharmacy), strict=strict)
+
+
+def prescription_rules(prescription: DataFrame, purchase: DataFrame) -> tuple[DataFrame, list[Rule]]:
     rows = with_parent_flag(prescription, purchase, "purchase_id", "purchase_id", "_purchase_ok")
     bn = F.col("birth_number")
-    rules: list[Rule] = [
+    return rows, [
         ("too_long", too_long(bn, 11), None),
         ("missing_value", is_missing(bn, True), None),
         ("bad_pattern", ~birth_number_ok(bn), None),
         ("unknown_parent", F.col("_purchase_ok").isNull(), None),
     ]
+
+
+def load_prescriptions(store: Store, prescription: DataFrame, purchase: DataFrame, strict: bool = False) -> LoadResult:
+    rows, rules = prescription_rules(prescription, purchase)
     return validated_load(store, PRESCRIPTION, rows, rules, ("purchase_id", "birth_number"), strict=strict)
 
 
-def load_stock(store: Store, stock: DataFrame, pharmacy: DataFrame, drug: DataFrame, strict: bool = False) -> LoadResult:
+def stocked_drug_rules(stock: DataFrame, pharmacy: DataFrame, drug: DataFrame) -> tuple[DataFrame, list[Rule]]:
     rows = with_parent_flag(stock, pharmacy, "pharmacy_id", "pharmacy_id", "_pharmacy_ok")
     rows = with_parent_flag(rows, drug, "drug_id", "drug_id", "_drug_ok")
-    rules: list[Rule] = [
+    return rows, [
         ("too_long", too_many_digits("quantity", 10), None),
         ("missing_value", _missing_any(STOCK), None),
         ("unknown_parent", F.col("_pharmacy_ok").isNull() | F.col("_drug_ok").isNull(), None),
     ]
-    return validated_load(store, STOCK, rows, rules, strict=strict)
+
+
+def load_stock(store: Store, stock: DataFrame, pharmacy: DataFrame, drug: DataFrame, strict: bool = False) -> LoadResult:
+    return validated_load(store, STOCK, *stocked_drug_rules(stock, pharmacy, drug), strict=strict)
 
 
 def purchase_item_rules(quantity: Column) -> list[Rule]:
@@ -199,15 +220,18 @@ def load_purchase_items(store: Store, purchase_item: DataFrame, purchase: DataFr
     return validated_load(store, PURCHASE_ITEM, rows, purchase_item_rules(F.col("quantity")), strict=strict)
 
 
-def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: DataFrame, strict: bool = False) -> LoadResult:
+def coverage_rules(coverage: DataFrame, drug: DataFrame, insurer: DataFrame) -> tuple[DataFrame, list[Rule]]:
     rows = with_drug_known(coverage, drug)
     rows = with_parent_flag(rows, insurer, "insurer_id", "insurer_id", "_insurer_ok")
-    rules: list[Rule] = [
+    return rows, [
         ("unknown_drug", F.col("_drug_known").isNull(), UNKNOWN_DRUG),
         ("missing_value", F.col("amount").isNull(), None),
         ("unknown_parent", F.col("_insurer_ok").isNull(), None),
     ]
-    return validated_load(store, COVERAGE, rows, rules, strict=strict)
+
+
+def load_coverage(store: Store, coverage: DataFrame, drug: DataFrame, insurer: DataFrame, strict: bool = False) -> LoadResult:
+    return validated_load(store, COVERAGE, *coverage_rules(coverage, drug, insurer), strict=strict)
 
 
 def full_reload(store: Store, raw) -> DataFrame:

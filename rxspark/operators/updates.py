@@ -8,12 +8,14 @@ version being read is never touched and a failed write leaves it current.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.operators.guards import first_failing, with_drug_known, with_stock_facts
+from rxspark.operators.guards import UNKNOWN_DRUG, first_failing, with_drug_known, with_stock_facts
 from rxspark.operators.loads import purchase_item_rules
+from rxspark.schema import COVERAGE
 from rxspark.sources.store import Store, materialize
 
 
@@ -73,6 +75,35 @@ def guarded_item_update(store: Store, purchase_item: DataFrame, purchase: DataFr
     return judged.withColumn("applied", F.lit(applied))
 
 
+def guarded_coverage_updates(store: Store, drug: DataFrame,
+                             updates: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
+    """Apply updates to the stored coverage in order, each to what the ones before it left behind.
+
+    An update is a condition and its assignments; a condition may ask `_drug_known`, which is true where
+    the row's drug exists and else null. Whenever an update assigns the drug, the guard against unknown
+    drugs judges the changed rows, and one failing row keeps the whole update from taking effect.
+    Returns every row that an update selects, as it would leave it: `update_no` (from 1),
+    the changed columns, `status`, `error_code` and whether the update was `applied`.
+    """
+    results = []
+    for number, (condition, assignments) in enumerate(updates, start=1):
+        current = with_drug_known(store.read("coverage"), drug)
+        changed = update_where(current.where(condition), F.lit(True), assignments).drop("_drug_known")
+        unknown = F.lit(False)
+        if "drug_id" in assignments:
+            changed = with_drug_known(changed, drug)
+            unknown = F.col("_drug_known").isNull()
+        judged = materialize(changed.select(
+            F.lit(number).alias("update_no"), "coverage_id", "drug_id", "amount",
+            F.when(unknown, F.lit("unknown_drug")).otherwise(F.lit("ok")).alias("status"),
+            F.when(unknown, F.lit(UNKNOWN_DRUG)).cast("int").alias("error_code")))
+        applied = judged.where(F.col("status") != "ok").isEmpty()
+        if applied:
+            store.write("coverage", update_where(current, condition, assignments).select(*COVERAGE.columns))
+        results.append(judged.withColumn("applied", F.lit(applied)))
+    return reduce(DataFrame.unionByName, results)
+
+
 RENAME_PHARMACY_SQL = """
 SELECT pharmacy_id, CASE WHEN pharmacy_name = '{old}' THEN '{new}' ELSE pharmacy_name END AS pharmacy_name,
        owner_name, street, postal_code, city, country

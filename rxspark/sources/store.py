@@ -5,7 +5,8 @@ same plan reads deletes the input first. So every write goes to a new version
 folder `<root>/<table>/v<NNNNNN>-<random>`, and a version becomes current only once
 Spark's output committer has written its `_SUCCESS` marker. A failed or interrupted
 write therefore leaves the previous version current: updates are all-or-nothing,
-and a reader never sees a half-written table.
+and a reader never sees a half-written table. Rows added to a version later lie in folders of their own
+beside it and appear in one step, too, also where they belong to several tables.
 
 A change log is the streaming counterpart: one folder per micro-batch
 (`b<NNNNNNNNNN>-<random>`), each written once and counted once committed, plus an
@@ -20,12 +21,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxspark.parallel import in_parallel
+
 _VERSION = re.compile(r"^v(\d{6,})-[0-9a-f]{8}$")
 _BATCH = re.compile(r"^b(\d{10,})-[0-9a-f]{8}$")
 
@@ -195,19 +199,34 @@ class Store:
         writer.save(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append `df` to the current version of `name`, matching columns by name.
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add the rows of `df` to a stored table, matching columns by name. Nothing is deduplicated."""
+        self.append_together({name: df})
+
+    def append_together(self, frames: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables in one step: all of them appear, or none.
 
-        Nothing is deduplicated. Spark's committer publishes the new files only
-        when the whole write succeeds.
+        The rows of each table are written to a folder of their own beside its current version.
+        Readers count these folders only once the marker that they share exists, and it is
+        written last. A table that does not exist yet is created.
         """
-        path = self.current_path(name)
-        if path is None:
-            return self.write(name, df)
-        stored = self.spark.read.parquet(path).schema
-        aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
-        aligned.write.mode("append").parquet(path)
-        return path
+        addition = uuid.uuid4().hex
+
+        def add(name: str, df: DataFrame) -> None:
+            path = self.current_path(name) or self.write(name, df.limit(0))
+            stored = self.spark.read.parquet(path).schema
+            aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
+            aligned.write.mode("errorifexists").parquet(f"{path}.{addition}")
+
+        in_parallel(*[lambda name=name, df=df: add(name, df) for name, df in frames.items()])
+        self._fs.write_text(f"{self.root}/_added/{addition}", "")
+
+    def _with_additions(self, path: str) -> list[str]:
+        """The folder of a version and those of the rows added to it since."""
+        table, version = path.rsplit("/", 1)
+        added = [child for child in self._fs.children(table) if child.startswith(f"{version}.")]
+        return [path, *(f"{table}/{child}" for child in sorted(added)
+                        if self._fs.exists(f"{self.root}/_added/{child.rsplit('.', 1)[1]}"))]
 
     def read(self, name: str, schema: StructType | str | None = None, fmt: str = "parquet",
              version: int | None = None, below: int | None = None, **options: str) -> DataFrame:
@@ -217,7 +236,7 @@ class Store:
         reader = self.spark.read.format(fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(path)
+        return reader.load(self._with_additions(path))
 
     def committed_batches(self, name: str) -> dict[int, str]:
         """Committed micro-batch folders of a change log, by batch id."""

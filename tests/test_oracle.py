@@ -6,13 +6,19 @@ import pytest
 
 from conftest import assert_same_rows, rows_of, sql_rows
 from rxspark import jobs
-from rxspark.operators import checks, coverage_import, guards, loads, lookup
+from rxspark.operators import checks, cities, coverage_import, guards, loads, lookup
 from rxspark.operators import updates
-from rxspark.plans import analytics, billing, procedures, reports
+from rxspark.plans import analytics, billing, dispensing, ordering, procedures, reports
 from rxspark.sources import maintenance
 from rxspark.streaming import runners
 
 ORACLE = {
+    "unify_city_names": cities.UNIFY_CITY_NAMES_SQL,
+    "repeat_dispensing": dispensing.REPEAT_DISPENSING_SQL,
+    "drugs_bought_together": dispensing.DRUGS_BOUGHT_TOGETHER_SQL,
+    "reorder_list": ordering.REORDER_LIST_SQL,
+    "stock_alternatives": ordering.STOCK_ALTERNATIVES_SQL,
+    "stock_request_by_name_audit": ordering.STOCK_REQUEST_BY_NAME_AUDIT_SQL,
     "pharmacies_stocking": reports.PHARMACIES_STOCKING_SQL.format(drug_name=jobs.DRUG_NAME),
     "drugs_covered_by": reports.DRUGS_COVERED_BY_SQL.format(insurer_name=jobs.INSURER_NAME),
     "drugs_stocked": reports.DRUGS_STOCKED_SQL,
