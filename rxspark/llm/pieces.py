@@ -1,9 +1,12 @@
 """Encoding texts into SentencePiece ids and back.
 
-A text becomes the sequence of vocabulary pieces with the highest total score,
-found by a Viterbi search that streams over the text: it keeps a window of open
-positions and hands out ids as soon as all paths that can still win agree on
-a boundary. Characters outside the vocabulary are spelled in bytes, and nothing is
+The vocabulary is one of merges: a text starts out as characters, and the two neighbours that make up
+the best piece are merged until none are left. Merging keeps a property that allows a search from left to
+right: whatever follows, a text's beginning has one last piece, and two pieces can stand side by
+side exactly if merging them alone leaves the boundary between them open. So a Viterbi
+search finds for each position the one piece that ends there after a piece it can stand next to. It
+streams over the text: it keeps a window of open positions and hands out ids as soon as all paths that can
+still go on agree on a boundary. Characters outside the vocabulary are spelled in bytes, and nothing is
 normalised, so decoding restores every text exactly.
 """
 
@@ -21,29 +24,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNKNOWN_PENALTY = 10.0
 _NEVER = float("-inf")
 
 
 class Pieces:
-    """A vocabulary with scores, encoder and decoder. Pieces are written with blanks for their word marks."""
+    """A vocabulary of merges with encoder and decoder. Pieces are written with blanks for their word marks."""
 
     CHECK_EVERY = 64
     REMEMBERED = 500_000
+    REMEMBERED_PAIRS = 2_000_000
 
     def __init__(self, scored: dict[str, tuple[float, int]], byte_ids: list[int]):
-        """`scored`: piece -> (score, id); `byte_ids`: the ids of the 256 byte pieces."""
+        """`scored`: piece -> (score, id), the best score being merged first; `byte_ids`: the ids of the 256 byte pieces."""
         self.scored, self.byte_ids = scored, byte_ids
         self.longest = max(map(len, scored), default=1)
         # Beginnings of pieces that are no pieces themselves map to (), so a search knows when to give up.
         self._begun = {p[:k]: () for p in scored for k in range(1, len(p))} | scored
-        self.unknown = min((s for s, _ in scored.values()), default=0.0) - UNKNOWN_PENALTY
         self.spelled = {i: p.encode("utf-8") for p, (_, i) in scored.items()} | {
             i: bytes([b]) for b, i in enumerate(byte_ids)}
         # Where no piece goes on after a word into the next blank, words can be encoded one by one.
         by_word = all(" " not in p.lstrip(" ") for p in scored)
         self._runs = re.compile(r" *[^ ]+| +" if by_word else r"(?s).+")
         self._known: dict[str, bytes] = {}
+        self._built: dict[str, tuple | None] = {}
+        self._followers: dict[str, dict[str, int]] = {}
+        self._pairs = 0
 
     @classmethod
     def load(cls, path: str) -> "Pieces":
@@ -60,63 +65,119 @@ class Pieces:
                 scored[piece.replace("▁", " ")] = (model.get_score(i), i)
         return cls(scored, bytes_)
 
+    def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How merging builds `piece`: the score of each next merge, and the first and last symbol before it.
+
+        Null for a piece that merging never arrives at.
+        """
+        if piece in self._built:
+            return self._built[piece]
+        symbols, scores, firsts, lasts = list(piece), [], [], []
+        built = None
+        while True:
+            firsts.append(symbols[0])
+            lasts.append(symbols[-1])
+            if len(symbols) == 1:
+                scores.append(_NEVER)
+                built = scores, firsts, lasts
+                break
+            joined = [self.scored.get(a + b, (_NEVER,))[0] for a, b in zip(symbols, symbols[1:])]
+            best = max(joined)
+            if best == _NEVER:
+                break
+            at = joined.index(best)
+            scores.append(best)
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        self._built[piece] = built
+        return built
+
+    def can_follow(self, left: str, right: str) -> bool:
+        """Whether merging leaves the boundary between two pieces open; an empty `left` is the start of the text.
+
+        Both sides are merged at once, the better merge first and the left one of equal merges, until
+        they are whole or a merge across the boundary is due.
+        """
+        after = self._merges(right)
+        if not left or not after:
+            return after is not None
+        (left_scores, _, lasts), (right_scores, firsts, _) = self._merges(left), after
+        i = j = 0
+        while True:
+            across = self.scored.get(lasts[i] + firsts[j], (_NEVER,))[0]
+            if across > left_scores[i] and across >= right_scores[j] and across > _NEVER:
+                return False
+            if left_scores[i] == right_scores[j] == _NEVER:
+                return True
+            if left_scores[i] >= right_scores[j]:
+                i += 1
+            else:
+                j += 1
+
+    def _after(self, left: str) -> dict[str, int]:
+        """What `_next` found for texts behind `left`."""
+        if self._pairs >= self.REMEMBERED_PAIRS:
+            self._followers, self._pairs = {}, 0
+        return self._followers.setdefault(left, {})
+
+    def _next(self, left: str, text: str) -> int:
+        """1 if `text` is a piece that can follow `left`, and 2 more if a longer piece may begin with it."""
+        found = self._begun.get(text)
+        self._pairs += 1
+        return int(bool(found or len(text) == 1) and self.can_follow(left, text)) + 2 * (found is not None)
+
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of `text` in parts, each handed out once all open paths share its end.
 
-        `start` is the last agreed boundary. The lists hold, for each position from there
-        on, the score of its best path and the length and id of that path's last piece. A
-        piece begun earlier ends less than `longest` positions ahead, so only
-        the positions in that reach carry paths that can still win.
+        `start` is the last agreed boundary. `last` holds, for each position from there on, the last
+        piece before it. A piece begun earlier ends less than `longest` positions ahead, so only
+        the positions in that reach carry paths that can still go on.
         """
-        find, longest, size = self._begun.get, self.longest, len(text)
-        start, room = 0, min(size, self.CHECK_EVERY + longest) + 1
-        best, lengths, ids = [0.0] + [_NEVER] * (room - 1), [0] * room, [None] * room
+        size, start, rows = len(text), 0, self._followers
+        last = ["", *[None] * min(size, self.CHECK_EVERY + self.longest)]
         for at in range(size):
-            here = at - start
-            score = best[here]
-            known = False
-            for length in range(1, min(longest, size - at) + 1):
-                piece = find(text[at:at + length])
-                if piece is None:
-                    break
-                if piece:
-                    known = known or length == 1
-                    total = score + piece[0]
-                    if total > best[here + length]:
-                        best[here + length], lengths[here + length], ids[here + length] = total, length, piece[1]
-            if not known and score + self.unknown > best[here + 1]:
-                best[here + 1], lengths[here + 1], ids[here + 1] = score + self.unknown, 1, None
+            before = last[at - start]
+            if before is not None:
+                known = rows.get(before)
+                if known is None:
+                    known, rows = self._after(before), self._followers
+                for end in range(at + 1, min(at + self.longest, size) + 1):
+                    piece = text[at:end]
+                    found = known.get(piece)
+                    if found is None:
+                        found = known[piece] = self._next(before, piece)
+                    if found & 1:
+                        last[end - start] = piece
+                    if found < 2:
+                        break
             if at % self.CHECK_EVERY == self.CHECK_EVERY - 1:
-                agreed = self._agreed(best, lengths, here + 1)
+                agreed = self._agreed(last, at + 1 - start)
                 if agreed:
-                    yield self._trace(text[start:start + agreed], lengths, ids)
-                    del best[:agreed], lengths[:agreed], ids[:agreed]
+                    yield self._trace(last[:agreed + 1])
+                    del last[:agreed]
                     start += agreed
-                more = min(size - start, at + 1 - start + self.CHECK_EVERY + longest) + 1 - len(best)
-                best += [_NEVER] * more
-                lengths += [0] * more
-                ids += [None] * more
+                last += [None] * (min(size - start, at + 1 - start + self.CHECK_EVERY + self.longest) + 1 - len(last))
         if start < size:
-            yield self._trace(text[start:], lengths, ids)
+            yield self._trace(last)
 
-    def _agreed(self, best: list[float], lengths: list[int], at: int) -> int:
-        """The last boundary on the best paths of all positions from `at` on."""
-        open_ends = {p for p in range(at, min(at + self.longest, len(best))) if best[p] > _NEVER}
+    def _agreed(self, last: list[str | None], at: int) -> int:
+        """The last boundary on the paths of all positions from `at` on."""
+        open_ends = {p for p in range(at, min(at + self.longest, len(last))) if last[p] is not None}
         while len(open_ends) > 1:
-            last = max(open_ends)
-            open_ends.remove(last)
-            open_ends.add(last - lengths[last])
+            furthest = max(open_ends)
+            open_ends.remove(furthest)
+            open_ends.add(furthest - len(last[furthest]))
         return open_ends.pop()
 
-    def _trace(self, text: str, lengths: list[int], ids: list[int | None]) -> list[int]:
-        """Ids on the best path to the end of `text`, back to front and turned around."""
-        end, found = len(text), []
+    def _trace(self, last: list[str | None]) -> list[int]:
+        """Ids on the path to the last position, back to front and turned around."""
+        end, found = len(last) - 1, []
         while end:
-            if ids[end] is None:
-                found += [self.byte_ids[b] for b in reversed(text[end - 1].encode("utf-8", "surrogatepass"))]
+            piece = last[end]
+            if piece in self.scored:
+                found.append(self.scored[piece][1])
             else:
-                found.append(ids[end])
-            end -= lengths[end]
+                found += [self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
+            end -= len(piece)
         found.reverse()
         return found
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import os
 
 import numpy as np
@@ -133,34 +134,22 @@ def test_ids_decode_to_the_text(spark, vocabulary):
         assert text is None or not text or vocabulary.decode(r["ids"]) == text
 
 
-def test_streaming_finds_the_best_path(vocabulary):
-    def total(text: str) -> float:
-        best = [0.0] + [-float("inf")] * len(text)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - vocabulary.longest), end):
-                piece = vocabulary.scored.get(text[start:end])
-                score = piece[0] if piece else vocabulary.unknown if end - start == 1 else -float("inf")
-                best[end] = max(best[end], best[start] + score)
-        return best[-1]
-
-    scores = {i: s for s, i in vocabulary.scored.values()}
-    for text in ("abracadabra" * 40, "internationalisation", "aaaaaaaaaaab" * 30, "thethethe" * 50):
-        parts = list(vocabulary.stream(text))
-        assert sum(scores[i] for part in parts for i in part) == total(text)
-        assert len(text) < 300 or len(parts) > 1
+def test_ids_are_those_of_the_library(spark, vocabulary, sf001):
+    """On all sample documents and on long, repetitive and unbroken texts. The library takes its own mark for a blank."""
+    from sentencepiece import SentencePieceProcessor
+    library = SentencePieceProcessor(model_file=pieces.model_path())
+    rng = random.Random(2)
+    texts = [t for t in TEXTS if t and "▁" not in t]
+    texts += ["".join(rng.choices("abcdehinorst", k=rng.randint(50, 900))) for _ in range(60)]
+    texts += ["".join(rng.choices("aA1 .-_=<>/\n", k=400)) for _ in range(60)]
+    texts += [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect() if r.text]
+    assert all(vocabulary.encode(text).tolist() == library.encode(text) for text in texts)
 
 
-def test_ids_match_the_library_in_unigram_mode(vocabulary):
-    """The same vocabulary, marked as a unigram model, gives the same ids in the library."""
-    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
-    from sentencepiece import SentencePieceProcessor
-    model = proto.ModelProto()
-    with open(pieces.model_path(), "rb") as f:
-        model.ParseFromString(f.read())
-    model.trainer_spec.model_type = 1
-    library = SentencePieceProcessor(model_proto=model.SerializeToString())
-    for text in ("Hello world, this is a test of encoding.", "naïve café größer", "日本語 text", "Thlyouble inesea ononedth"):
-        assert vocabulary.encode(text).tolist() == library.encode(text)
+def test_long_texts_are_handed_out_in_parts(vocabulary):
+    for text in ("abracadabra" * 40, "aaaaaaaaaaab" * 30, "thethethe" * 50):
+        parts = list(vocabulary.stream(text))
+        assert len(parts) > 3 and max(map(len, parts)) < 2 * vocabulary.CHECK_EVERY
 
 
 def test_repeated_vectors_take_one_place_among_the_nearest(spark):
