@@ -67,19 +67,16 @@ class TokenizerPair:
                          for i in range(len(spelled)) for sign in (",", last)]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a blank and `text` in A and B; none where the tokens do not spell exactly that."""
+        """Ids of a blank and `text` in A and B; none where the tokens do not spell exactly that.
+
+        A vocabulary that holds all single bytes spells every text, so only B needs a check.
+        """
         if text:
-            whole = f" {text}"
-            a, b = self._a.encode_ordinary(whole), self._b.encode(text)
-            data = whole.encode("utf-8")
-            if self._spell(self.bytes_a, a) == data == self._spell(self.bytes_b, b):
-                return np.array(a, np.int64), np.array(b, np.int64)
+            whole, b = f" {text}", self._b.encode(text)
+            if b"".join(map(self.bytes_b.__getitem__, b)) == whole.encode("utf-8"):
+                return np.array(self._a.encode_ordinary(whole), np.int64), np.array(b, np.int64)
         return np.empty(0, np.int64), np.empty(0, np.int64)
 
-    @staticmethod
-    def _spell(table: list[bytes], ids: list[int]) -> bytes:
-        return b"".join(map(table.__getitem__, ids))
-
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """Places in `a` and in `b` of the tokens that end together, and how many pairs share a byte."""
         ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b)))
@@ -102,16 +99,19 @@ class TokenizerPair:
 
 
 def gallop(short: list[int], long: list[int]) -> list[int]:
-    """For each number of the ascending `short`: how many numbers of the ascending `long` are smaller."""
+    """For each number of `short`: how many numbers of `long` are smaller. No number may occur twice in a list."""
     ranks, at, size = [], 0, len(long)
+    long = [*long, float("inf")]
     for end in short:
-        if at < size and long[at] < end:
+        if long[at] < end:
             step = 1
             while at + step < size and long[at + step] < end:
                 at += step
                 step *= 2
             at = bisect_left(long, end, at + 1, min(at + step, size))
         ranks.append(at)
+        if long[at] == end:
+            at += 1
     return ranks
 
 
