@@ -37,8 +37,9 @@ def _name(page: int | None) -> str:
 
 
 def _page(name: str | None) -> int | None:
-    number = (name or "")[len("<urn:page:"):-1]
-    return int(number) if number else None
+    """The page that a record is named after; null for records without one or from elsewhere."""
+    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number.removeprefix("-").isdecimal() else None
 
 
 def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, written: str) -> bytes:
@@ -115,28 +116,39 @@ def members(stream) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def parse(data: bytes) -> tuple:
-    """A record as a row of `RECORDS`; lengths that do not fit are an error, wrong digests make it not intact."""
+def parse(data: bytes) -> tuple | None:
+    """A record as a row of `RECORDS`, or null for one that is neither a response nor a revisit.
+
+    Lengths that do not fit are an error, wrong digests make a record not intact; digests may be missing.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines)}
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size = int(headers["content-length"])
     if not version.startswith("WARC/") or rest[size:] != b"\r\n\r\n":
         raise ValueError("a record is not framed as its length says")
+    kind = headers["warc-type"]
+    if kind not in ("response", "revisit"):
+        return None
     block = rest[:size]
     http, _, payload = block.partition(b"\r\n\r\n")
-    told = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    kind, digest = headers["warc-type"], headers["warc-payload-digest"]
-    intact = headers["warc-block-digest"] == _digest(block) and (
+    lengths = [int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    told = lengths[0] if lengths else None if kind == "revisit" else len(payload)
+    digest = headers.get("warc-payload-digest")
+    if not digest and kind == "response":
+        digest = _digest(payload)
+    intact = headers.get("warc-block-digest", _digest(block)) == _digest(block) and (
         kind == "revisit" or (len(payload) == told and digest == _digest(payload)))
     return (_page(headers["warc-record-id"]), headers.get("warc-target-uri"), kind, _page(headers.get("warc-refers-to")),
-            None if kind == "revisit" else payload, told, base64.b32decode(digest[5:]).hex(), intact)
+            None if kind == "revisit" else payload, told,
+            base64.b32decode(digest[5:]).hex() if digest and digest.startswith("sha1:") else None, intact)
 
 
 def read_archives(spark: SparkSession, archives: DataFrame, batch_bytes: int = 16 << 20) -> DataFrame:
     """One row per record of the archives named in the column `archive`: see `RECORDS`.
 
-    Each archive is read from front to back in one task. Payload length and digest are
+    Each archive is read from front to back, in a task of its own. Records other than responses and
+    revisits (descriptions of the archive, requests) are passed over. Payload length and digest are
     those of the full payload, also for revisits, which carry none (null). `intact` says
     whether the block and payload match their digests.
     """
@@ -151,7 +163,10 @@ def read_archives(spark: SparkSession, archives: DataFrame, batch_bytes: int = 1
                 rows, size = [], 0
                 with files.open_input_stream(path, compression=None) as stream:
                     for data in members(stream):
-                        rows.append(parse(data))
+                        row = parse(data)
+                        if row is None:
+                            continue
+                        rows.append(row)
                         size += len(data)
                         if size > batch_bytes:
                             yield _batch(rows, names, kinds)
@@ -159,7 +174,7 @@ def read_archives(spark: SparkSession, archives: DataFrame, batch_bytes: int = 1
                 if rows:
                     yield _batch(rows, names, kinds)
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, schema)
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
