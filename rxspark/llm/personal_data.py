@@ -10,7 +10,7 @@ Everything runs as DataFrame expressions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxspark.sources.store import materialize
@@ -47,14 +47,30 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _starts(found: Column, gaps: Column, block: int = 256) -> Column:
+    """Where each of the matches `found` starts; `gaps` are the stretches of text before them.
+
+    Appending to an array copies it, so starts are gathered in short blocks, whatever the number of matches.
+    """
+    def through(i: Column, a: Column) -> Column:
+        start = a["at"] + F.length(F.element_at(gaps, i))
+        return F.struct((start + F.length(F.element_at(found, i))).alias("at"), F.array_append(a["starts"], start).alias("starts"))
+
+    def one_block(a: Column, first: Column) -> Column:
+        inside = F.aggregate(
+            F.sequence(first, F.least(first + block - 1, F.size(found))),
+            F.struct(a["at"].alias("at"), F.array().cast("array<int>").alias("starts")), lambda b, i: through(i, b))
+        return F.transform(F.array(inside), lambda b: F.struct(
+            b["at"].alias("at"), F.array_append(a["blocks"], b["starts"]).alias("blocks")))[0]
+
+    return F.flatten(F.aggregate(
+        F.sequence(F.lit(1), F.size(found), F.lit(block)),
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks")), one_block)["blocks"])
+
+
 def _spans(kind: str, found: Column, gaps: Column) -> Column:
     """`(kind, start, end, value, lead)` of the matches `found`, which lie between the `gaps` of the text."""
-    starts = F.aggregate(
-        F.sequence(F.lit(1), F.size(found)),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda a, i: F.struct(
-            (a["at"] + F.length(F.element_at(gaps, i)) + F.length(F.element_at(found, i))).alias("at"),
-            F.array_append(a["starts"], a["at"] + F.length(F.element_at(gaps, i))).alias("starts")))["starts"]
+    starts = F.when(F.size(found) > 0, _starts(found, gaps))
     spans = F.transform(F.arrays_zip(found.alias("value"), starts.alias("start"), gaps.alias("gap")), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"),
         s["value"].alias("value"), F.substring(s["gap"], -_LEAD, _LEAD).alias("lead")))
@@ -114,11 +130,15 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
 
 def _by_context(rows: DataFrame, spans: DataFrame, support: int, confidence: float) -> DataFrame:
     """`(row, extra)`: spans of identifiers without a known format that reliable patterns point to."""
-    seeds = spans.select("row", F.explode(F.concat(*FORMATS)).alias("s")).select("row", "s.*")
-    clear = F.filter("other", lambda o: ~F.exists(
-        F.concat(*FORMATS), lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    others = spans.select("row", F.explode(clear).alias("s")).select("row", "s.*")
-    seen = materialize(seeds.union(others).select(
+    every = spans.select("row", F.explode(F.concat(*FORMATS, "other")).alias("s")).select("row", "s.*")
+    known_format = F.col("kind") != "other"
+    up, down = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, 0)
+                for o in (F.asc("start"), F.desc("start")))
+    # Of the spans of known formats, the furthest that starts no later and the nearest that starts no earlier.
+    until = F.coalesce(F.max(F.when(known_format, F.col("end"))).over(up), F.lit(0))
+    since = F.coalesce(F.min(F.when(known_format, F.col("start"))).over(down), F.col("end"))
+    clear = every.withColumn("clear", (until <= F.col("start")) & (since >= F.col("end")))
+    seen = materialize(clear.where(known_format | F.col("clear")).select(
         "row", "kind", "start", "end", F.lower("value").alias("value"), _pattern(F.col("lead"), F.col("value")).alias("pattern")))
     led = seen.where("pattern is not null")
     # Only words that precede several known values can become reliable, so only their counts are kept.

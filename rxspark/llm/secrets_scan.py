@@ -12,6 +12,7 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -92,18 +93,20 @@ class NoveltyScan:
         return (len(self._compress(whole)) - len(self._compress(near))) / (end - start)
 
     def find(self, text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        """`(start, "novel", end)` of reported candidates that overlap none of the spans in `taken`."""
+        """`(start, "novel", end)` of reported candidates that overlap none of the spans in `taken`, ordered by start."""
         words = [word.span() for word in _SENSITIVE.finditer(text)]
         if not words:
             return []
         starts, ends = zip(*words)
+        taken_starts = [start for start, _, _ in taken]
+        taken_until = [0, *accumulate((end for _, _, end in taken), max)]
         found = []
         for candidate in _CANDIDATE.finditer(text):
             start, end = candidate.span()
             after, before = bisect_left(starts, end), bisect_right(ends, start)
             near = (after < len(starts) and starts[after] - end <= self.reach
                     or before > 0 and start - ends[before - 1] <= self.reach)
-            if (near and _measurable(candidate[0]) and not any(s < end and start < e for s, _, e in taken)
+            if (near and _measurable(candidate[0]) and taken_until[bisect_left(taken_starts, end)] <= start
                     and self.added(text, start, end) >= self.novelty):
                 found.append((start, "novel", end))
         return found
