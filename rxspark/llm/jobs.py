@@ -22,7 +22,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes, in training order."""
     plan = mixing.plan_mix(_table(spark, data_dir, "documents"))
-    return mixing.in_order(plan.withColumn("position", F.get("positions", F.lit(0))), "position", "doc_id").drop("position")
+    return mixing.in_order(plan.withColumn("position", F.get("positions", F.lit(0))), "position", "doc_id")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ the training does not see.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,10 +23,14 @@ from pyspark.sql.types import StructType
 UNDETERMINED = "und"
 BUCKETS = 1 << 14
 LENGTHS = (1, 2, 3, 4)
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether `text` holds a letter; number signs such as fractions and Roman numerals are none."""
+    return any(map(str.isalpha, text))
+
+
 @lru_cache(1)
 def _letters() -> np.ndarray:
     """Code point -> its lower-case letter, or a blank for anything that is no letter."""
@@ -77,7 +80,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """`(language, score, rejected)`; a text without letters is undetermined, with score 0."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNDETERMINED, 0.0, True
         total, seen = np.zeros(len(self.languages)), 0
         for buckets in _features(text):
@@ -134,7 +137,7 @@ def train(docs: DataFrame, rows: int = 2000, width: int = 16, epochs: int = 12,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [(lang.as_py(), zlib.compress(_counts(text.as_py()).astype("<f4").tobytes(), 1))
-                    for lang, text in zip(batch.column(0), batch.column(1)) if _LETTER.search(text.as_py())]
+                    for lang, text in zip(batch.column(0), batch.column(1)) if has_letter(text.as_py())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in kept], pa.string()), pa.array([k[1] for k in kept], pa.binary())],
                 ["label", "counts"])

@@ -157,3 +157,24 @@ def test_repeated_vectors_take_one_place_among_the_nearest(spark):
     rows += [(i, [1.0 / i, 1.0]) for i in range(3, 40)]
     got = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0)
     assert [r["vec_id"] for r in got.orderBy("rank").collect()] == list(range(1, 21))
+
+
+def test_foreign_archives_are_read_one_per_task(spark, tmp_path):
+    """Archives as other programs write them, made up here: descriptions and requests among responses without digests."""
+    import gzip
+
+    def member(kind: str, block: bytes, name: str) -> bytes:
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    paths = []
+    for i in range(5):
+        page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>%d</p>" % i
+        path = tmp_path / f"{i}.warc.gz"
+        path.write_bytes(member("warcinfo", b"software: other\r\n", "a") + member("request", b"GET / HTTP/1.1\r\n\r\n", "b")
+                         + member("response", page, "c"))
+        paths.append((f"file://{path}",))
+    records = warc.read_archives(spark, spark.createDataFrame(paths, "archive string"))
+    assert records.rdd.getNumPartitions() == 5
+    assert sorted(bytes(r.payload) for r in records.collect()) == [b"<p>%d</p>" % i for i in range(5)]
+    assert {(r.page_id, r.record_type, r.payload_bytes, r.intact) for r in records.collect()} == {(None, "response", 8, True)}
