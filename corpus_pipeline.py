@@ -25,11 +25,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows are told apart by a key of their own, so null and repeated ids do no harm.
     """
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicates(keyed, shingle=3, max_bits=2, id_col="_row").withColumnRenamed("doc_id", "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return keyed.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    texts = keyed.select("key", "row.text")
+    groups = simhash.near_duplicates(texts, shingle=3, max_bits=2, id_col="key").withColumnRenamed("doc_id", "key")
+    first = F.min(F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("key")))
+    kept = groups.join(keyed, "key").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +46,17 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts into SentencePiece ids."""
-    return pieces.encode(docs, pieces.Pieces.load(pieces.model_path()))
+    """Encode the texts into SentencePiece ids.
+
+    Documents read from files keep the order in which these were written: `place` says where each stands,
+    by file and then by row, since reading may mix files up.
+    """
+    encoder = pieces.Pieces.load(pieces.model_path())
+    if not docs.inputFiles():
+        return pieces.encode(docs, encoder)
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(F.struct(F.col("doc_id"), place.alias("place")).alias("id"), "text")
+    return pieces.encode(placed, encoder, id_col="id").select("doc_id.doc_id", "doc_id.place", "n_ids", "ids", "restored")
 
 
 STAGES = [
