@@ -33,12 +33,14 @@ from rxspark.operators.loads import (
     load_purchases as purchase_load,
     load_stock as stock_load,
 )
+from rxspark.operators.pseudonyms import pseudonymise
+from rxspark.operators.reconcile import reconcile_intake
 from rxspark.operators.updates import guarded_coverage_updates, guarded_item_update as update_items
 from rxspark.operators.updates import rename_pharmacy as rename, rename_sequence as renames
-from rxspark.plans import analytics, billing, dispensing, ordering, procedures, reports
+from rxspark.plans import analytics, billing, billing_run, dispensing, ordering, procedures, reports
 from rxspark.schema import SPECS, STOCK
 from rxspark.sources.maintenance import Snapshot, append_rows as append, city_pharmacies, reset_tables as reset
-from rxspark.sources.store import Store
+from rxspark.sources.store import Store, shared_dir
 from rxspark.sources.tables import Tables, read_declared, table_path
 from rxspark.streaming import runners as streams
 
@@ -507,6 +509,44 @@ def stock_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.stock_alternatives(t.stock_request, t.drug, t.stock, t.pharmacy)
 
 
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare stock that pharmacies can hand to others of their city that run short."""
+    t = _t(spark, data_dir)
+    return ordering.stock_transfers(t.purchase, t.purchase_item, t.stock, t.pharmacy, t.drug)
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, first_day: str = "2023-01-01",
+                   last_day: str = "2024-11-30") -> DataFrame:
+    """Units of each drug that each pharmacy is expected to sell in the 30 days after the last day of the history."""
+    t = _t(spark, data_dir)
+    return ordering.sales_forecast(t.purchase, t.purchase_item, first_day, last_day)
+
+
+def load_and_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurer statements billed from what a full load of the raw tables accepts."""
+    return billing_run.load_and_bill(Store.for_run(spark, "load_and_bill"), _t(spark, data_dir, strict=True))
+
+
+def pseudonymise_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriptions and memberships with patient keys instead of birth numbers.
+
+    The secret behind the keys stays in a folder of its own and serves all runs.
+    """
+    t, vault = _t(spark, data_dir), Store(spark, f"{shared_dir(spark)}/rxspark-secrets")
+    written = pseudonymise(Store.for_run(spark, "pseudonymise_patients"), vault,
+                           {"prescription": t.prescription, "membership": t.membership})
+    return written["prescription"].select(F.lit("prescription").alias("table_name"), F.col("purchase_id").alias("ref_id"),
+                                          "patient_key").unionByName(
+        written["membership"].select(F.lit("membership").alias("table_name"), F.col("insurer_id").alias("ref_id"),
+                                     "patient_key"))
+
+
+def reconcile_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which incoming sale lines are stored already, with the same or another quantity."""
+    t = _t(spark, data_dir)
+    return reconcile_intake(t.line_intake, t.purchase, t.drug, t.purchase_item)
+
+
 def stock_request_by_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests by drug name that fit the catalog only without blanks around them or in other case."""
     t = _t(spark, data_dir)

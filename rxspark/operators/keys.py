@@ -98,6 +98,21 @@ def highest_before(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[
         *rows.columns, F.greatest("_before", "_inside").alias(name))
 
 
+def total_before(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], value: str,
+                 name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add `name`: the sum of the whole numbers `value` over the earlier rows of the group, 0 for the first.
+
+    Groups are split as in `highest_before`.
+    """
+    ranked = _ranked(rows, _cols(list(group_by)) + _cols(order_by), num_partitions)
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranked.groupBy("_part", *group_by).agg(F.sum(value).alias("_sum")).withColumn(
+        "_before", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    inside = Window.partitionBy("_part", *group_by).orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    return ranked.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(
+        pieces, ["_part", *group_by]).select(*rows.columns, (F.col("_before") + F.col("_inside")).cast("bigint").alias(name))
+
+
 def number_within_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str],
                          name: str, num_partitions: int | None = None) -> DataFrame:
     """Add `name` = 1, 2, ... within each group, following `order_by`.

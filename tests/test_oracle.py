@@ -17,6 +17,7 @@ ORACLE = {
     "repeat_dispensing": dispensing.REPEAT_DISPENSING_SQL,
     "drugs_bought_together": dispensing.DRUGS_BOUGHT_TOGETHER_SQL,
     "reorder_list": ordering.REORDER_LIST_SQL,
+    "stock_transfers": ordering.STOCK_TRANSFERS_SQL,
     "stock_alternatives": ordering.STOCK_ALTERNATIVES_SQL,
     "stock_request_by_name_audit": ordering.STOCK_REQUEST_BY_NAME_AUDIT_SQL,
     "pharmacies_stocking": reports.PHARMACIES_STOCKING_SQL.format(drug_name=jobs.DRUG_NAME),
