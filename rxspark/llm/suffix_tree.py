@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.llm.text import WordHashes
-from rxspark.sources.store import materialize, new_run_root
+from rxspark.sources.store import new_run_root
 
 DEPTH = 5
 #: A context is kept if the divergence, summed over its occurrences, exceeds so many nats per different next byte.
 DIVERGENCE = 2.0
 BLOCK_BYTES = 1 << 26
-_CHUNK = 1 << 21
+_CHUNK = 1 << 20
 # Bytes that no UTF-8 text holds: before the start of a text, and its end.
 _START, _END = b"\xff", b"\xfe"
 _SPACES = re.compile(rb"  +")
@@ -104,7 +104,7 @@ def _by_hash(found: list[np.ndarray], owners: list[int]) -> tuple[np.ndarray, np
 class _Counts:
     """Distinct keys met so far and how often each was met in texts to learn from."""
 
-    LIMIT = 1 << 22
+    LIMIT = 1 << 20
 
     def __init__(self):
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -241,6 +241,12 @@ def _summed(portions: Iterator[tuple[np.ndarray, np.ndarray]], table: tuple[np.n
     return totals
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` written to a folder and read back: later steps see the same rows and read only the columns they need."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text after learning from the rows where `learn` holds; one row per row of `docs`.
 
@@ -254,11 +260,10 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"),
                        F.col(text_col).cast("string").cast("binary").alias("text"))
-    path = new_run_root(spark, "text_scores")
-    _in_blocks(rows, kind).write.parquet(path)
-    blocks = spark.read.schema(_ROW + kind).parquet(path)
+    folder = new_run_root(spark, "text_scores")
+    blocks = _stored(_in_blocks(rows, kind), f"{folder}/blocks")
     held = blocks.where(F.col("kind") != _TEXT).select("block", "kind", "key", "n")
-    counted = materialize(held.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counted = _stored(held.groupBy("kind", "key").agg(F.sum("n").alias("n")), f"{folder}/counts")
     words = counted.where(F.col("kind") == _WORD)
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     tree = _tree(counted.where(F.col("kind") == _GRAM))
