@@ -31,6 +31,9 @@ _SENSITIVE = re.compile(r"passw|passphrase|secret|token|api.?key|credential|priv
                         r"access.?key|auth.?key|signing.?key|encryption.?key", re.IGNORECASE | re.ASCII)
 #: An equals sign only ends a candidate, so a value counts without the name that it is assigned to.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+={0,2}")
+#: What joins a sensitive word to a value in one string, as in a path or a name with a prefix.
+_JOINT = re.compile(r"(?:[_-]?key)?s?[/_-]")
+_SHORTEST = 8
 _DIGIT = re.compile(r"[0-9]")
 #: Where small letters, capitals and digits meet within a string, other than after the capital that begins a word.
 _CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9]|[A-Z][a-z])")
@@ -93,7 +96,10 @@ class NoveltyScan:
         return (len(self._compress(whole)) - len(self._compress(near))) / (end - start)
 
     def find(self, text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        """`(start, "novel", end)` of reported candidates that overlap none of the spans in `taken`, ordered by start."""
+        """`(start, "novel", end)` of reported candidates that overlap none of the spans in `taken`, ordered by start.
+
+        Where a sensitive word is joined to a value, as in `token/...` or `secret_...`, the value alone is the candidate.
+        """
         words = [word.span() for word in _SENSITIVE.finditer(text)]
         if not words:
             return []
@@ -106,7 +112,10 @@ class NoveltyScan:
             after, before = bisect_left(starts, end), bisect_right(ends, start)
             near = (after < len(starts) and starts[after] - end <= self.reach
                     or before > 0 and start - ends[before - 1] <= self.reach)
-            if (near and _measurable(candidate[0]) and taken_until[bisect_left(taken_starts, end)] <= start
+            joint = _JOINT.match(text, ends[after - 1], end) if after and starts[after - 1] >= start else None
+            if joint and end - joint.end() >= _SHORTEST:
+                start, near = joint.end(), True
+            if (near and _measurable(text[start:end]) and taken_until[bisect_left(taken_starts, end)] <= start
                     and self.added(text, start, end) >= self.novelty):
                 found.append((start, "novel", end))
         return found

@@ -67,20 +67,37 @@ def _bigint(bits: int) -> F.Column:
     return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("bigint")
 
 
-def _cells(max_bits: int) -> F.Column:
+def _counts(bits: F.Column) -> F.Column:
+    """The number of set bits in each two-bit segment: 0, 1 and 2 written as 00, 01 and 11.
+
+    Written so, two lists of counts have as many differing bits as their Manhattan distance.
+    """
+    evens, other = _bigint(0x5555555555555555), F.shiftrightunsigned(bits, 1)
+    some, both = (c.bitwiseAND(evens) for c in (bits.bitwiseOR(other), bits.bitwiseAND(other)))
+    return some.bitwiseOR(F.shiftleft(both, 1))
+
+
+def grid_groups(rows: int, max_bits: int) -> int:
+    """Into how many groups to divide the 32 segments so that random fingerprints seldom meet in a cell.
+
+    Two random segments have equal counts with a chance of 3/8. More groups keep more segments in each
+    cell, at the price of more cells per fingerprint.
+    """
+    groups = max_bits + 1
+    while groups < 32 and rows * 0.375 ** (32 - max_bits * -(-32 // groups)) > 1:
+        groups += 1
+    return groups
+
+
+def _cells(max_bits: int, groups: int) -> F.Column:
     """The grid cells of a fingerprint: its segment counts in all but `max_bits` of the groups of segments.
 
-    Counts of two-bit segments fit where their bits were. Up to `max_bits` differing
-    bits change the counts of at most so many groups, so near fingerprints
-    share at least one of these cells.
+    Counts within a Manhattan distance of `max_bits` differ in at most so many groups, so they share at
+    least one of these cells.
     """
-    evens = _bigint(0x5555555555555555)
-    other = F.shiftrightunsigned("bits", 1)
-    ones, twos = (c.bitwiseAND(evens) for c in (F.col("bits").bitwiseXOR(other), F.col("bits").bitwiseAND(other)))
-    counts = ones.bitwiseOR(F.shiftleft(twos, 1))
-    groups = max_bits + 2
     edges = [2 * (32 * g // groups) for g in range(groups + 1)]
     masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    counts = _counts(F.col("bits"))
     return F.array(*(
         F.struct(F.lit(number).alias("grid"), counts.bitwiseAND(_bigint(sum(kept))).alias("counts"))
         for number, kept in enumerate(combinations(masks, groups - max_bits))))
@@ -91,7 +108,8 @@ def near_links(prints: DataFrame, max_bits: int = 2, crowd: int = 32) -> DataFra
 
     Fingerprints at most `max_bits` bits apart end up connected, none further
     apart are linked directly. Each fingerprint enters the cells of a grid over its
-    segment counts, and pairs within a cell are verified bit by bit. A cell that
+    segment counts, which is finer the more fingerprints there are. Pairs within a cell whose counts are
+    within a Manhattan distance of `max_bits` are verified bit by bit. A cell that
     holds more than `crowd` fingerprints (a large family of near copies) would need
     pairs in the square of its size. There, each fingerprint is linked to the
     values within half the distance instead: two fingerprints are near exactly if
@@ -100,12 +118,14 @@ def near_links(prints: DataFrame, max_bits: int = 2, crowd: int = 32) -> DataFra
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    celled = prints.select("bits", F.explode(_cells(max_bits)).alias("cell"))
+    celled = prints.select("bits", F.explode(_cells(max_bits, grid_groups(prints.count(), max_bits))).alias("cell"))
     sizes = celled.groupBy("cell").agg(F.count("*").alias("held")).where("held > 1")
     placed = materialize(celled.join(sizes, "cell").select("cell", "bits", "held"))
     left, right = (placed.where(F.col("held") <= crowd).select("cell", F.col("bits").alias(n)) for n in "ab")
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = left.join(right, (left["cell"] == right["cell"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
+    a, b = F.col("a"), F.col("b")
+    in_range = F.bit_count(_counts(a).bitwiseXOR(_counts(b))) <= max_bits
+    near = F.bit_count(a.bitwiseXOR(b)) <= max_bits
+    pairs = left.join(right, (left["cell"] == right["cell"]) & (a < b) & in_range & near).select("a", "b")
     crowded = placed.where(F.col("held") > crowd).select("bits").distinct()
     return pairs.union(_links_by_midpoint(crowded, max_bits)).distinct()
 
@@ -134,7 +154,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     group of null ids only has a null component. An empty table gives no rows.
     """
     prints = materialize(with_fingerprints(docs, shingle, id_col, text_col))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first")))
     linked = materialize(components(near_links(distinct.select("bits"), max_bits)))
     named = distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "first", F.coalesce("component", "bits").alias("family"))
