@@ -20,6 +20,7 @@ from rxspark.llm.vectors import common_length, kind, matrix, stretches, usable
 from rxspark.sources.store import materialize
 
 _GUESTS_AT_ONCE = 1024
+_FEWEST_CELLS = 8
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, cell_rows: int = 4
     Equal vectors are compared once and counted as often as they occur. A cell with more
     than `cell_rows` vectors is split into units that copy to each other, so memory in a
     task stays bounded. Pivots are at most `most_cells` vectors with the smallest
-    hashed ids. How many copies are needed depends on the data: clustered vectors stay in
+    hashed ids, and at least eight. How many copies are needed depends on the data: clustered vectors stay in
     few cells, while vectors without structure, whose angles are all alike, go to most.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).alias("vector")).withColumn(
@@ -80,7 +81,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, cell_rows: int = 4
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     length, total = common_length(distinct, "vector")
     distinct = distinct.where(F.size("vector") == length)
-    taken = distinct.orderBy(F.xxhash64("id"), "id").limit(max(1, min(most_cells, total // cell_rows))).select("vector").toArrow()
+    taken = distinct.orderBy(F.xxhash64("id"), "id").limit(max(_FEWEST_CELLS, min(most_cells, total // cell_rows))).select("vector").toArrow()
     pivots = _unit(matrix(taken.column(0).combine_chunks(), length)) if len(taken) else np.zeros((0, 1))
     reach = float(np.arccos(cosine)) + 1e-9
 

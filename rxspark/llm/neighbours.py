@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rxspark.llm.vectors import common_length, kind, matrix, stretches, usable
 
 _QUERIES_AT_ONCE = 256
+_LEAST_DEPTH = 3
 
 
 class Forest:
@@ -109,7 +110,7 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.
     return q[kept], r[kept], exact[kept]
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 20, trees: int = 3, opened: float = 1.5,
+def nearest(vectors: DataFrame, is_query: Column, count: int = 20, trees: int = 3, opened: float = 2.0,
             leaf_rows: int = 4096, sample_rows: int = 8192, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `count` vectors found with the largest inner product.
@@ -125,32 +126,33 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, trees: int =
     more than one pass over the table in several trees for a recall of 0.9 and above,
     clustered ones far less. The cuts are fitted on the `sample_rows` rows with the
     smallest hashed ids; every row is indexed. A leaf that holds many vectors is
-    split into parts of about `leaf_rows`, so memory in a task stays bounded.
+    split into parts of about `leaf_rows`, so memory in a task stays bounded. Each tree has at least
+    eight leaves, and a query opens enough of them to find `count` others if the table holds as many.
     """
     known = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"),
                            F.coalesce(is_query, F.lit(False)).alias("asks")).where(
         F.col("id").isNotNull() & usable(F.col("vector")))
     length, rows = common_length(known, "vector")
     known = known.where(F.size("vector") == length)
-    depth = max(0, min(int(np.log2(max(rows, 1) / leaf_rows)), int(np.log2(sample_rows / 16)))) if rows > leaf_rows else 0
+    depth = max(_LEAST_DEPTH, min(int(np.log2(max(rows, 1) / leaf_rows)), int(np.log2(sample_rows / 16))))
     longest = known.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
-    taken = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows if depth else 1).select("vector").toArrow()
+    taken = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
     sample = matrix(taken.column(0).combine_chunks(), length) if len(taken) else np.zeros((0, 1))
-    forest = Forest(sample, trees if depth else 1, depth, longest)
+    forest = Forest(sample, trees, depth, longest)
     shared = known.sparkSession.sparkContext.broadcast(forest)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(forest.cuts) << depth, np.int64)
+        held = np.zeros(trees << depth, np.int64)
         for batch in batches:
             held += np.bincount(shared.value.leaves(matrix(batch.column(0), length)).ravel(), minlength=len(held))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], ["leaf", "held"])
 
-    held = np.zeros(len(forest.cuts) << depth, np.int64)
+    held = np.zeros(trees << depth, np.int64)
     counted = known.select("vector").mapInArrow(leaves, "leaf bigint, held bigint").groupBy("leaf").agg(F.sum("held"))
     for leaf, total in counted.collect():
         held[leaf] = total
     parts = np.maximum(1, -(-held // (2 * leaf_rows)))
-    wanted = opened * rows
+    wanted = max(opened * rows, trees * (count + 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["leaf", "part", "asks", "id", "vector"]

@@ -48,7 +48,7 @@ def test_near_vectors_match_all_pairs(vectors, cell_rows):
     assert {r["vec_id"]: tuple(r[1:]) for r in got} == expected and len(got) == len(expected)
 
 
-@pytest.mark.parametrize("leaf_rows, opened, least", [(4096, 1.5, 1.0), (40, 9.0, 1.0), (40, 2.0, 0.9)])
+@pytest.mark.parametrize("leaf_rows, opened, least", [(4096, 3.0, 1.0), (4096, 2.0, 0.9), (40, 9.0, 1.0), (40, 2.0, 0.9)])
 def test_neighbours_are_found_and_ranked_exactly(vectors, leaf_rows, opened, least):
     table, known, _ = vectors
     ids, x = np.array(list(known)), np.array(list(known.values()), "f8")
@@ -69,6 +69,13 @@ def test_neighbours_are_found_and_ranked_exactly(vectors, leaf_rows, opened, lea
     assert np.mean(hits) >= least
 
 
+@pytest.mark.parametrize("rows", [2, 21, 60])
+def test_small_tables_give_as_many_neighbours_as_they_hold(spark, rows):
+    found = np.random.default_rng(rows).normal(size=(rows, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(found)), "vec_id bigint, embedding array<double>")
+    assert neighbours.nearest(table, F.lit(True)).count() == rows * min(20, rows - 1)
+
+
 def test_tables_without_usable_vectors(spark):
     for rows in ([], [(1, None, 1, 1, ""), (2, [0.0, 0.0], 1, 1, "")]):
         table = spark.createDataFrame(rows, VECTORS)
