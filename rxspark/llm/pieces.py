@@ -5,8 +5,8 @@ the best piece are merged until none are left. Merging keeps a property that all
 right: whatever follows, a text's beginning has one last piece, and two pieces can stand side by
 side exactly if merging them alone leaves the boundary between them open. So a Viterbi
 search finds for each position the one piece that ends there after a piece it can stand next to. It
-streams over the text: it keeps a window of open positions and hands out ids as soon as all paths that can
-still go on agree on a boundary. Characters outside the vocabulary are spelled in bytes, and nothing is
+streams over the text: it keeps a window as long as the longest piece and hands out ids as soon as all paths
+from there lead back to one boundary. Characters outside the vocabulary are spelled in bytes, and nothing is
 normalised, so decoding restores every text exactly.
 """
 
@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,23 @@ from pyspark.sql import functions as F
 _NEVER = float("-inf")
 
 
+class _Last(dict):
+    """A piece as the last one of some text. Maps each piece to its own `_Last`, or to null if it cannot follow.
+
+    Entries are found when first asked for.
+    """
+
+    __slots__ = ("piece", "size", "ids", "vocabulary")
+
+    def __init__(self, piece: str, ids: list[int], vocabulary: "Pieces"):
+        super().__init__()
+        self.piece, self.size, self.ids, self.vocabulary = piece, len(piece), ids, vocabulary
+
+    def __missing__(self, piece: str) -> "_Last | None":
+        found = self[piece] = self.vocabulary.follow(self.piece, piece)
+        return found
+
+
 class Pieces:
     """A vocabulary of merges with encoder and decoder. Pieces are written with blanks for their word marks."""
 
@@ -38,8 +56,8 @@ class Pieces:
         """`scored`: piece -> (score, id), the best score being merged first; `byte_ids`: the ids of the 256 byte pieces."""
         self.scored, self.byte_ids = scored, byte_ids
         self.longest = max(map(len, scored), default=1)
-        # Beginnings of pieces that are no pieces themselves map to (), so a search knows when to give up.
-        self._begun = {p[:k]: () for p in scored for k in range(1, len(p))} | scored
+        # Endings of pieces, and whether they are pieces themselves: a search backwards gives up at anything else.
+        self._endings = {p[k:]: False for p in scored for k in range(1, len(p))} | dict.fromkeys(scored, True)
         self.spelled = {i: p.encode("utf-8") for p, (_, i) in scored.items()} | {
             i: bytes([b]) for b, i in enumerate(byte_ids)}
         # Where no piece goes on after a word into the next blank, words can be encoded one by one.
@@ -47,7 +65,7 @@ class Pieces:
         self._runs = re.compile(r" *[^ ]+| +" if by_word else r"(?s).+")
         self._known: dict[str, bytes] = {}
         self._built: dict[str, tuple | None] = {}
-        self._followers: dict[str, dict[str, int]] = {}
+        self._lasts: dict[str, _Last] = {"": _Last("", [], self)}
         self._pairs = 0
 
     @classmethod
@@ -113,73 +131,72 @@ class Pieces:
             else:
                 j += 1
 
-    def _after(self, left: str) -> dict[str, int]:
-        """What `_next` found for texts behind `left`."""
-        if self._pairs >= self.REMEMBERED_PAIRS:
-            self._followers, self._pairs = {}, 0
-        return self._followers.setdefault(left, {})
-
-    def _next(self, left: str, text: str) -> int:
-        """1 if `text` is a piece that can follow `left`, and 2 more if a longer piece may begin with it."""
-        found = self._begun.get(text)
+    def follow(self, left: str, piece: str) -> _Last | None:
+        """`piece` as the last one of a text that ended in `left` before, or null if it cannot follow."""
         self._pairs += 1
-        return int(bool(found or len(text) == 1) and self.can_follow(left, text)) + 2 * (found is not None)
+        if not self.can_follow(left, piece):
+            return None
+        if piece not in self._lasts:
+            ids = [self.scored[piece][1]] if piece in self.scored else [
+                self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
+            self._lasts[piece] = _Last(piece, ids, self)
+        return self._lasts[piece]
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of `text` in parts, each handed out once all open paths share its end.
 
-        `start` is the last agreed boundary. `last` holds, for each position from there on, the last
-        piece before it. A piece begun earlier ends less than `longest` positions ahead, so only
-        the positions in that reach carry paths that can still go on.
+        `last` holds the last piece before each position since the agreed boundary. The piece before the next
+        position often is the one before this position with a character more, so that is tried first.
         """
-        size, start, rows = len(text), 0, self._followers
-        last = ["", *[None] * min(size, self.CHECK_EVERY + self.longest)]
-        for at in range(size):
-            before = last[at - start]
-            if before is not None:
-                known = rows.get(before)
-                if known is None:
-                    known, rows = self._after(before), self._followers
-                for end in range(at + 1, min(at + self.longest, size) + 1):
-                    piece = text[at:end]
-                    found = known.get(piece)
-                    if found is None:
-                        found = known[piece] = self._next(before, piece)
-                    if found & 1:
-                        last[end - start] = piece
-                    if found < 2:
-                        break
-            if at % self.CHECK_EVERY == self.CHECK_EVERY - 1:
-                agreed = self._agreed(last, at + 1 - start)
+        if self._pairs >= self.REMEMBERED_PAIRS:
+            self._forget()
+        last, endings = [self._lasts[""]], self._endings
+        for end in range(1, len(text) + 1):
+            size = last[-1].size + 1
+            piece = text[end - size:end]
+            found = last[-size][piece] if endings.get(piece) and size <= len(last) else None
+            size = 0
+            while found is None:
+                size += 1
+                piece = text[end - size:end]
+                whole = endings.get(piece)
+                if whole or size == 1:
+                    found = last[-size][piece]
+                elif whole is None:
+                    raise ValueError(f"no piece of the vocabulary ends at character {end}")
+            last.append(found)
+            if end % self.CHECK_EVERY == 0:
+                agreed = self._agreed(last)
                 if agreed:
                     yield self._trace(last[:agreed + 1])
                     del last[:agreed]
-                    start += agreed
-                last += [None] * (min(size - start, at + 1 - start + self.CHECK_EVERY + self.longest) + 1 - len(last))
-        if start < size:
+                if self._pairs >= self.REMEMBERED_PAIRS:
+                    self._forget()
+        if len(last) > 1:
             yield self._trace(last)
 
-    def _agreed(self, last: list[str | None], at: int) -> int:
-        """The last boundary on the paths of all positions from `at` on."""
-        open_ends = {p for p in range(at, min(at + self.longest, len(last))) if last[p] is not None}
+    def _forget(self) -> None:
+        for last in self._lasts.values():
+            last.clear()
+        self._pairs = 0
+
+    def _agreed(self, last: list[_Last]) -> int:
+        """The last boundary on the paths to all positions at which a further piece can begin."""
+        open_ends = set(range(max(0, len(last) - self.longest), len(last)))
         while len(open_ends) > 1:
             furthest = max(open_ends)
             open_ends.remove(furthest)
-            open_ends.add(furthest - len(last[furthest]))
+            open_ends.add(furthest - last[furthest].size)
         return open_ends.pop()
 
-    def _trace(self, last: list[str | None]) -> list[int]:
+    def _trace(self, last: list[_Last]) -> list[int]:
         """Ids on the path to the last position, back to front and turned around."""
-        end, found = len(last) - 1, []
+        end, path = len(last) - 1, []
         while end:
-            piece = last[end]
-            if piece in self.scored:
-                found.append(self.scored[piece][1])
-            else:
-                found += [self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-            end -= len(piece)
-        found.reverse()
-        return found
+            path.append(last[end].ids)
+            end -= last[end].size
+        path.reverse()
+        return list(chain.from_iterable(path))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of `text`, which gets a leading blank so that its first word is like any other; empty: none."""
