@@ -30,7 +30,8 @@ _LEAF = 8
 _PAIRS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A cell's id adds up the counts of its levels, each times its own odd factor, so a neighbour's id is a sum, too.
-_FACTORS = np.array([(2 * g + 1) * 0x9E3779B97F4A7C15 % (1 << 64) for g in range(GROUPS)], np.uint64)
+#: The factors are powers, so that no two moves of a letter have equal sums: a word looks into each cell once.
+_FACTORS = np.array([pow(0x9E3779B97F4A7C15, g + 1, 1 << 64) for g in range(GROUPS)], np.uint64)
 
 
 def word_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -153,6 +153,27 @@ def test_variants_match_brute_force(spark, monkeypatch, cell):
     assert ("abcdefg", "abcdefh", "abcjeih", 5, 1, 25) in actual
 
 
+def test_near_words_count_once_in_a_deep_trie(spark, monkeypatch):
+    """Letters of all groups, so that words look into many different cells."""
+    rng = random.Random(5)
+    words = []
+    for _ in range(60):
+        word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+        for _ in range(5):
+            at = rng.randrange(7)
+            words += [word[:at] + rng.choice("abcdefghijklmnopqrstuvwxyz") + word[at + 1:]] * rng.choice([5, 6, 30])
+    monkeypatch.setattr(spelling.near_words, "__defaults__", (3,))
+    actual = sorted((tuple(r) for r in spelling.variants(spark.createDataFrame([(w,) for w in words], "word string")).collect()),
+                    key=lambda r: r[0])
+    assert actual == plain_variants(words)
+
+
+@pytest.mark.parametrize("levels", range(1, spelling.GROUPS + 1))
+def test_a_word_looks_into_each_cell_once(levels):
+    _, reached = spelling._cells(spelling.Words(["abcdefghijkl"]), levels)
+    assert len(set(reached[0].tolist())) == reached.shape[1]
+
+
 def test_runs_are_letters_in_lower_case(spark):
     made = spark.createDataFrame([(1, "Ab-ÀB1cİx", "", 1), (2, None, "", 1), (3, "", "", 1)], SCHEMA)
     assert sorted(tuple(r) for r in spelling.word_runs(made).collect()) == [(1, "ab"), (1, "c"), (1, "x"), (1, "Àb")]
