@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.functions import too_many_digits
-from rxspark.operators.keys import as_of_join, number_within_groups, total_before
+from rxspark.operators.keys import as_of_join, number_within_groups, tasks_for, total_before
 from rxspark.plans.billing import STOCK_AVAILABILITY_SQL, stock_availability
 from rxspark.sources.store import materialize
 
@@ -21,8 +21,11 @@ def units_sold(purchase: DataFrame, purchase_item: DataFrame) -> DataFrame:
 
     Identical repeated lines count once, and quantities that are missing or too long for their column are left out.
     """
-    sellers = purchase.groupBy("purchase_id").agg(F.max("pharmacy_id").alias("pharmacy_id"))
-    counted = purchase_item.where(F.col("quantity").isNotNull() & ~too_many_digits("quantity", 5))
+    tasks = tasks_for(purchase_item.count())
+    sellers = purchase.select("purchase_id", "pharmacy_id").repartition(tasks, "purchase_id").groupBy("purchase_id").agg(
+        F.max("pharmacy_id").alias("pharmacy_id"))
+    counted = purchase_item.where(F.col("quantity").isNotNull() & ~too_many_digits("quantity", 5)).repartition(
+        tasks, "purchase_id")
     return counted.join(sellers, "purchase_id").distinct().groupBy(*PAIR).agg(F.sum("quantity").alias("sold"))
 
 
