@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.functions import birth_number_ok, is_missing, too_long, too_many_digits, without_slashes
+from rxspark.operators.keys import tasks_for
 from rxspark.schema import FOREIGN_KEYS, SPECS, STORED_TABLES, TableSpec
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "column_name")
@@ -80,13 +81,21 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
+    """Child rows whose non-null reference matches no parent key.
+
+    Where parents are about as many as children, both are dealt by key into tasks of a fixed number of
+    rows. References to few parents may all name the same one, so their joins are left to adaptive execution.
+    """
+    rows = {name: tables[name].count() for name in sorted({n for fk in FOREIGN_KEYS for n in (fk.table, fk.parent)})}
     frames = []
     for fk in FOREIGN_KEYS:
-        child = tables[fk.table]
         spec = SPECS[fk.table]
-        parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-        orphans = child.where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti")
+        child = tables[fk.table].where(F.col(fk.column).isNotNull()).select(*dict.fromkeys((spec.key, fk.column)))
+        parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        tasks = tasks_for(rows[fk.table] + rows[fk.parent])
+        if tasks > 1 and rows[fk.parent] * 10 > rows[fk.table]:
+            child, parent_keys = (side.repartition(tasks, fk.column) for side in (child, parent_keys))
+        orphans = child.join(parent_keys, fk.column, "left_anti")
         frames.append(
             orphans.select(
                 F.lit(fk.table).alias("table_name"),
@@ -177,7 +186,7 @@ def data_quality_summary(tables: Mapping[str, DataFrame], stock_status: DataFram
     """Violations per table and rule across every check and guard.
 
     `stock_status` and `coverage_status` are the guards' outputs. Only the
-    counts are computed; all parts run as one Spark job.
+    counts are computed; all parts run as one Spark job, once the tables' rows are counted.
     """
 
     def counted(df: DataFrame, rule: str, table: str | None = None) -> DataFrame:
