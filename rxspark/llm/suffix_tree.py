@@ -34,6 +34,9 @@ _CHUNK = 1 << 20
 _START, _END = b"\xff", b"\xfe"
 _SPACES = re.compile(rb"  +")
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r" + bytes(range(65, 91)), b"     " + bytes(range(97, 123)))
+_LONG = 128
+_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_MASKS = np.array([(1 << 8 * held) - 1 for held in range(9)], np.uint64)
 _GRAM, _WORD, _TEXT = range(3)
 _ROW = "block bigint, kind int, key bigint, n bigint, learned boolean, text binary, doc_id "
 
@@ -83,24 +86,51 @@ def word_hashes(texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[np.nda
         while at <= len(text):
             end = text.find(b" ", at + _CHUNK)
             end = len(text) if end < 0 else end
-            # No word holds a blank, so a blank stands for the end.
-            found.append(hashes.of(text[at:end].split(b" ") * (at < len(text)) + [b" "] * (end == len(text))))
+            found.append(text[at:end] + (b"\n" if end == len(text) else b" "))
             owners.append(number)
             size += end - at + 1
             at = end + 1
             if size >= _CHUNK:
-                yield _by_hash(found, owners)
+                yield _by_hash(found, owners, hashes)
                 found, owners, size = [], [], 0
     if found:
-        yield _by_hash(found, owners)
-
-
-def _by_hash(found: list[np.ndarray], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    every, owner = np.concatenate(found), np.repeat(owners, list(map(len, found)))
+        yield _by_hash(found, owners, hashes)
+
+
+def _by_hash(parts: list[bytes], owners: list[int], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Words end at blanks and texts at line breaks, which stand for no other thing in plain texts."""
+    joined = b"".join(parts)
+    data = np.frombuffer(joined, np.uint8)
+    stops = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate(([0], stops[:-1] + 1))
+    part = np.searchsorted(np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))), starts, "right")
+    word, ends = stops > starts, data[stops] == 10
+    every = np.concatenate((_hashed(joined, starts[word], (stops - starts)[word], hashes),
+                            np.full(np.count_nonzero(ends), hashes[b" "], np.uint64)))
+    owner = np.array(owners)[np.concatenate((part[word], part[ends]))]
     order = np.argsort(every)
     return every[order], owner[order]
 
 
+def _hashed(joined: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: WordHashes) -> np.ndarray:
+    """64-bit hashes of the given pieces of `joined`, mixed from eight bytes at a time; long ones are hashed singly."""
+    eights = np.ndarray(len(joined), "<u8", joined + bytes(8), strides=(1,)).copy()
+    found = lengths.astype(np.uint64) * _MIX[0]
+    open_ = np.flatnonzero(lengths <= _LONG)
+    for at in range(0, _LONG, 8):
+        left = lengths[open_] - at
+        eight = eights[starts[open_] + at] & _MASKS[np.minimum(left, 8)]
+        mixed = (found[open_] ^ eight) * _MIX[1]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * _MIX[2]
+        found[open_] = mixed ^ mixed >> np.uint64(29)
+        open_ = open_[left > 8]
+        if not len(open_):
+            break
+    for place in np.flatnonzero(lengths > _LONG):
+        found[place] = hashes[joined[starts[place]:starts[place] + lengths[place]]]
+    return found
+
+
 class _Counts:
     """Distinct keys met so far and how often each was met in texts to learn from."""
 
@@ -231,6 +261,32 @@ def _tree(counted: DataFrame) -> DataFrame:
         deepen, "key bigint, value double")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys and values of each block and kind side by side in one row, which takes half the room of a row for each key."""
+    held, size = [], 0
+
+    def pack() -> Iterator[pa.RecordBatch]:
+        block, kind, key, value = (np.concatenate(side) for side in zip(*held))
+        order = np.lexsort((kind, block))
+        block, kind, key, value = block[order], kind[order], key[order], value[order]
+        cuts = np.flatnonzero((block[1:] != block[:-1]) | (kind[1:] != kind[:-1])) + 1
+        starts = np.concatenate(([0], cuts))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block[starts]), pa.array(kind[starts]),
+             *(pa.array([part.tobytes() for part in np.split(side, cuts)], pa.binary()) for side in (key, value))],
+            ["block", "kind", "keys", "found"])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append([column.to_numpy() for column in batch.columns])
+            size += batch.num_rows
+        if size >= _CHUNK:
+            yield from pack()
+            held, size = [], 0
+    if held:
+        yield from pack()
+
+
 def _summed(portions: Iterator[tuple[np.ndarray, np.ndarray]], table: tuple[np.ndarray, np.ndarray], of, count: int) -> list:
     """Per text: the sums of the columns `of(values)`, the values being those of its keys in `table`."""
     keys, values = table
@@ -269,7 +325,8 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     tree = _tree(counted.where(F.col("kind") == _GRAM))
     values = tree.select(F.lit(_GRAM).alias("kind"), "key", "value").union(
         words.select("kind", "key", F.col("n").cast("double")))
-    answers = held.join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+    answers = held.join(values, ["kind", "key"]).select("block", "kind", "key", "value").mapInArrow(
+        _packed, "block bigint, kind int, keys binary, found binary")
     texts = blocks.where(F.col("kind") == _TEXT).select("block", "kind", "learned", "text", "doc_id")
     together = answers.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind")
     tokens, different = sums
@@ -282,7 +339,8 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
                 if number != block:
                     block, tables, parts = number, {}, {_GRAM: [], _WORD: []}
                 if kind != _TEXT:
-                    parts[kind].append((part.column(2).to_numpy().view(np.uint64), part.column(3).to_numpy()))
+                    parts[kind] += [(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(found.as_py()))
+                                    for keys, found in zip(part.column(2), part.column(3))]
                     continue
                 if not tables:
                     for which, held in parts.items():
@@ -293,7 +351,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
                 for start, texts in _slices(part.column(5)):
                     yield _scored(part.slice(start, len(texts)), texts, tables, hashes, tokens, different)
 
-    return together.select("block", "kind", "key", "value", "learned", "text", "doc_id").mapInArrow(
+    return together.select("block", "kind", "keys", "found", "learned", "text", "doc_id").mapInArrow(
         run, f"doc_id {kind}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
              "score double")
 

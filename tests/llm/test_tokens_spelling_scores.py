@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,22 @@ def test_long_texts_are_read_in_parts(monkeypatch):
         words.append(sorted((k, o) for keys, owners in suffix_tree.word_hashes(texts, suffix_tree.WordHashes())
                             for k, o in zip(keys.tolist(), owners.tolist())))
     assert all(w == words[0] for w in words)
+
+
+def test_word_hashes_tell_words_apart():
+    rng = random.Random(3)
+    words = ["a", "a\0", "\0", "\0\0", "é" * 64, "é" * 65, "b" * 129, "b" * 130]
+    words += ["".join(rng.choices("ab\0é", k=rng.randint(1, 30))) for _ in range(3000)]
+    texts = [" ".join(words[at:at + 7]).encode() for at in range(0, len(words), 7)]
+    found = Counter(k for keys, _ in suffix_tree.word_hashes(texts, suffix_tree.WordHashes()) for k in keys.tolist())
+    assert sorted(found.values()) == sorted([*Counter(words).values(), len(texts)])
+
+
+def test_answers_take_one_row_per_block_and_kind():
+    rows = [(block, kind, 10 * block + key, key / 2) for key in range(5) for block in (7, 3) for kind in (1, 0)]
+    made = pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*rows)], ["block", "kind", "key", "value"])
+    (packed,) = suffix_tree._packed(iter([made, made.slice(0, 0)]))
+    assert [(r["block"], r["kind"]) for r in packed.to_pylist()] == [(3, 0), (3, 1), (7, 0), (7, 1)]
+    for r in packed.to_pylist():
+        assert np.frombuffer(r["keys"], np.int64).tolist() == [10 * r["block"] + key for key in range(5)]
+        assert np.frombuffer(r["found"]).tolist() == [key / 2 for key in range(5)]
