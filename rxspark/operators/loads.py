loads: join the conflicting keys without shuffling every row (load_and_bill)

Symptom: load_and_bill wrote ten times its input to shuffles; each load shuffled all its rows again for every table it wrote.
Evidence: the few keys that several different rows share were joined to all rows, and Spark planned that join as if they were as many as the rows. In an event log of the loads this took 124 MB for purchases and 115 MB for sale lines.
Fix: write these keys to files first, so that Spark knows their size; it broadcasts them below its usual threshold and shuffles both sides beyond.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1325 -> 1161 s, shuffle 8.55 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 706 -> 706 MB; at 6 GB of input CPU 5361 -> 4951 s, shuffle 52.27 -> 30.06 GB, spill 1.68 -> 0.84 GB, read 10.53 -> 9.87 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1240 -> 1210 s, shuffle 7.74 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 757 -> 757 MB.

@@ -44,7 +44,7 @@ from rxspark.schema import (
     TableSpec,
 )
 from rxspark.parallel import in_parallel
-from rxspark.sources.store import Store, ensure_checkpoint_dir, materialize
+from rxspark.sources.store import Store, ensure_checkpoint_dir, materialize, with_known_size
 
 Rule = tuple[str, Column, "int | None"]
 
@@ -80,8 +80,10 @@ def judge(spec: TableSpec, rows: DataFrame, rules: list[Rule], carry: tuple[str,
         rows.select(*columns, outcome.alias("_rule"), code.alias("error_code"))
         .groupBy(*columns, "_rule", "error_code").agg(F.count("*").alias("copies"))
     )
-    shared = different.where(F.col("_rule").isNull()).groupBy(F.col(spec.key).alias("_shared")).agg(
-        F.count("*").alias("_versions")).where(F.col("_versions") > 1)
+    shared = with_known_size(
+        different.where(F.col("_rule").isNull()).groupBy(F.col(spec.key).alias("_shared"))
+        .agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
+    )
     passed = F.when(F.col("_versions").isNotNull(), F.lit("conflicting_key")).otherwise(F.lit("accepted"))
     return different.join(shared, F.col(spec.key).eqNullSafe(F.col("_shared")), "left").select(
         *columns, F.coalesce("_rule", passed).alias("outcome"), "error_code", "copies")

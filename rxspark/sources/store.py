@@ -131,6 +131,18 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/rxspark-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Compute `df` once into files, whose size Spark knows when it plans a join.
+
+    For the few rows that a filter leaves of a large table. Spark expects as many as before the
+    filter and shuffles the other side of the join, too; from files it broadcasts them as long as
+    they are below its broadcast threshold, and shuffles both sides only beyond.
+    """
+    path = new_run_root(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Store:
     """Versioned tables under one root folder.
 
