@@ -117,17 +117,25 @@ def validated_load(store: Store, spec: TableSpec, rows: DataFrame, rules: list[R
     """Judge `rows` by `rules` and the key rules; write accepted and rejected rows.
 
     Columns named in `carry` are kept with rejected rows and may be reported, but are not stored.
+    The report reads the written rows, so that they are not judged again; accepted rows that it names
+    by a carried column come from the judged ones.
     With `strict`, a batch with any failing row writes nothing and `accepted` is empty.
     """
     columns, keep = spec.columns, list(report_columns or (spec.key,))
     judged = judge(spec, rows, rules, carry)
     taken = judged.where(F.col("outcome") == "accepted")
     rest = repeated(outcomes_with_counts(judged).where(F.col("outcome") != "accepted"))
-    report = taken.select(*keep, "outcome", "error_code").unionByName(rest.select(*keep, "outcome", "error_code"))
+
+    def reported(*parts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, [rows.select(*keep, "outcome", "error_code") for rows in parts])
+
     if strict and not rest.isEmpty():
-        return LoadResult(spec.name, report, taken.where(F.lit(False)).select(*columns), rest)
+        return LoadResult(spec.name, reported(taken, rest), taken.where(F.lit(False)).select(*columns), rest)
     in_parallel(lambda: store.write(spec.name, taken.select(*columns)), lambda: store.write(f"{spec.name}_rejected", rest))
-    return LoadResult(spec.name, report, store.read(spec.name), store.read(f"{spec.name}_rejected"))
+    accepted, rejected = store.read(spec.name), store.read(f"{spec.name}_rejected")
+    if set(keep) <= set(columns):
+        taken = accepted.withColumns({"outcome": F.lit("accepted"), "error_code": F.lit(None).cast("int")})
+    return LoadResult(spec.name, reported(taken, rejected), accepted, rejected)
 
 
 def _missing_any(spec: TableSpec, columns: tuple[str, ...] | None = None) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rxspark.operators import loads
 from rxspark.schema import PURCHASE_ITEM
+from rxspark.sources.store import Store
 from test_plans import plan_text
 
 # Made up: an equal row sent twice, two versions of key 2, of a missing key and of key 3, where one fails a rule.
@@ -40,3 +41,22 @@ def test_many_shared_keys_are_not_broadcast(spark):
     finally:
         spark.conf.set(limit, before)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_report_reads_the_written_rows(spark):
+    store = Store.for_run(spark, "test_report")
+    lines = spark.createDataFrame(LINES, PURCHASE_ITEM.schema)
+    rules = [("missing_value", F.col("quantity").isNull(), None)]
+    report = loads.validated_load(store, PURCHASE_ITEM, lines, rules).report
+    assert sorted((r.item_id or 0, r.outcome) for r in report.collect()) == [
+        (0, "conflicting_key"), (0, "conflicting_key"), (1, "accepted"), (1, "duplicate_row"), (2, "conflicting_key"),
+        (2, "conflicting_key"), (3, "accepted"), (3, "missing_value"), (4, "accepted")]
+    assert "Join" not in plan_text(report) and "Existing" not in plan_text(report)
+
+
+def test_report_names_accepted_rows_by_a_carried_column(spark):
+    lines = spark.createDataFrame(LINES, PURCHASE_ITEM.schema).withColumn("row_key", F.col("item_id") + 100)
+    result = loads.validated_load(Store.for_run(spark, "test_carried"), PURCHASE_ITEM, lines,
+                                  [("missing_value", F.col("quantity").isNull(), None)], ("row_key",), carry=("row_key",))
+    assert sorted(r.row_key for r in result.report.where("outcome = 'accepted'").collect()) == [101, 103, 104]
+    assert "row_key" not in result.accepted.columns
