@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from rxspark.operators import loads
+from rxspark.operators.named_loads import load_purchases_by_name
 from rxspark.schema import PURCHASE_ITEM
 from rxspark.sources.store import Store
 from test_plans import plan_text
@@ -60,3 +64,17 @@ def test_report_names_accepted_rows_by_a_carried_column(spark):
                                   [("missing_value", F.col("quantity").isNull(), None)], ("row_key",), carry=("row_key",))
     assert sorted(r.row_key for r in result.report.where("outcome = 'accepted'").collect()) == [101, 103, 104]
     assert "row_key" not in result.accepted.columns
+
+
+def test_purchases_by_pharmacy_name_are_reported_without_another_shuffle(spark):
+    day, total = datetime(2024, 1, 5), Decimal("1.00")
+    named = [(1, day, total, day, "Lékárna", 11), (1, day, total, day, "Lékárna", 11), (2, day, total, day, "Lékárna", 12),
+             (2, day, None, day, "Lékárna", 13), (3, day, total, day, None, 14), (4, day, total, day, "lékárna", 15)]
+    rows = spark.createDataFrame(named, "purchase_id bigint, purchased_at timestamp_ntz, total decimal(10,2), "
+                                        "recorded_at timestamp_ntz, pharmacy_name string, row_key bigint")
+    pharmacy = spark.createDataFrame([(7, "Lékárna")], "pharmacy_id bigint, pharmacy_name string")
+    report = load_purchases_by_name(Store.for_run(spark, "test_named"), rows, pharmacy).report
+    assert sorted((r.row_key, r.outcome) for r in report.collect()) == [
+        (11, "accepted"), (11, "duplicate_row"), (12, "accepted"), (13, "missing_value"), (14, "unknown_name"),
+        (15, "unknown_name")]
+    assert "hashpartitioning" not in plan_text(report)
